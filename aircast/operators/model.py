@@ -54,7 +54,7 @@ def build_pipeline(n_locations: int, max_iter: int = DEFAULTS["max_iter"],
                        lossType="squared", maxIter=max_iter, stepSize=step_size, maxDepth=max_depth,
                        minInstancesPerNode=min_instances_per_node,
                        maxBins=max(max_bins, n_locations + 2), seed=seed, subsamplingRate=1.0,
-                       cacheNodeIds=True, checkpointInterval=10)
+                       cacheNodeIds=False, checkpointInterval=10)
     if validation_col:
         gbt.setValidationIndicatorCol(validation_col)
     return Pipeline(stages=[location_key(), location_indexer(), imputer, assembler, gbt])
