@@ -74,6 +74,13 @@ def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return scored.drop(*[c for c in STAGE_COLUMNS if c in scored.columns])
 
 
+def prepare(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """Rows as the regressor sees them: every stage but the last applied."""
+    for stage in model.stages[:-1]:
+        rows = stage.transform(rows)
+    return rows
+
+
 def gbt_stage(model: PipelineModel):
     return model.stages[-1]
 

@@ -129,3 +129,43 @@ def forecast_next_day(spark: SparkSession, root: str, model_path: str | None = N
     model = M.load_model(model_path or default_model_path(spark, root))
     return forecasts(model, Landing(spark, root))
 
+
+
+def realized_forecast_error(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+    """Each live forecast against the daily AQI later collected for its place and target day."""
+    from aircast.plans.history import combined_daily
+    land = Landing(spark, root)
+    f = forecast_next_day(spark, root, model_path)
+    actual = combined_daily(land).select("location_id", F.col("date").alias("target_date"),
+                                         F.col("aqi").alias("actual"))
+    p, a = F.col("prediction"), F.col("actual")
+    return f.join(actual, ["location_id", "target_date"]).select(
+        "response_id", "location_id", "target_date", "prediction", "actual",
+        F.abs(p - a).alias("abs_error"),
+        F.when(p.isNull(), F.lit(None)).otherwise(
+            (risk_band(p) == risk_band(a)).cast("int")).alias("band_match"))
+
+
+def serving_training_skew(spark: SparkSession, root: str) -> DataFrame:
+    """Per numeric feature: served versus training counts, NULLs, means and standardised gap."""
+    from aircast.plans.training import training_rows
+    from aircast.schema import NUMERIC_FEATURES
+    land = Landing(spark, root)
+
+    def long(df: DataFrame) -> DataFrame:
+        return df.select(*[F.col(c).cast("double").alias(c) for c in NUMERIC_FEATURES]).unpivot(
+            [], list(NUMERIC_FEATURES), "feature", "value")
+
+    train = long(training_rows(land)).groupBy("feature").agg(
+        F.count(F.lit(1)).alias("train_rows"), F.avg("value").alias("train_mean"),
+        F.stddev_pop("value").alias("_sd"))
+    serve = long(features(land, "target")).groupBy("feature").agg(
+        F.count(F.lit(1)).alias("serve_rows"), F.count_if(F.col("value").isNull()).alias("serve_nulls"),
+        F.avg("value").alias("serve_mean"))
+    names = spark.createDataFrame([(f,) for f in NUMERIC_FEATURES], "feature string")
+    gap = F.when(F.col("_sd") > 0, (F.col("serve_mean") - F.col("train_mean")) / F.col("_sd"))
+    return names.join(train, "feature", "left").join(serve, "feature", "left").select(
+        "feature", F.coalesce("train_rows", F.lit(0)).cast("bigint").alias("train_rows"),
+        F.coalesce("serve_rows", F.lit(0)).cast("bigint").alias("serve_rows"),
+        F.coalesce("serve_nulls", F.lit(0)).cast("bigint").alias("serve_nulls"),
+        "train_mean", "serve_mean", gap.alias("std_diff"))

@@ -8,14 +8,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aircast.functions.bands import risk_band, with_band
+from aircast.functions.bands import band_label, risk_band, with_band
 from aircast.functions.timefmt import month_start
 from aircast.operators import features as FT
+from aircast.operators import importance as IMP
 from aircast.operators import model as M
 from aircast.operators import split as SP
 from aircast.operators.metrics import regression_metrics
 from aircast.plans.history import combined_daily
-from aircast.plans.store import model_dir
+from aircast.plans.store import model_dir, table_dir
 from aircast.schema import DEFAULT_AS_OF, FEATURES, LABEL
 from aircast.sources.tables import Landing
 
@@ -200,3 +201,192 @@ def evaluate(model, rows: DataFrame) -> DataFrame:
     return mean_label.crossJoin(m).crossJoin(base).select(
         F.col("n_train").cast("bigint"), F.col("n").alias("n_test").cast("bigint"),
         "r2", "mae", "rmse", "mae_mean_baseline")
+
+
+# ---- the training job --------------------------------------------------------
+
+def job_dir(spark: SparkSession, root: str, name: str) -> str:
+    """Output folder of one job over one data folder, under the shared work root."""
+    return f"{table_dir(spark)}/{name}-{_fingerprint(root)}"
+
+
+def materialise(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path`` (overwriting) and read it back, cutting the lineage.
+
+    Later stages restart from the written table instead of re-parsing the raw
+    responses, and a lost executor only costs the stage that was running.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def importance_table(model, test: DataFrame, repeats: int = 10, seed: int = 42) -> DataFrame:
+    """Permutation importance of the sixteen features on the test rows."""
+    return IMP.permutation_importance(
+        test.select("location", "date", "position", *FEATURES[1:], LABEL),
+        lambda df: M.predict(model, df), FEATURES, LABEL, "position", repeats, seed)
+
+
+def train_and_evaluate(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+    """Training job: fit on the train split, save, score the test split, write reports.
+
+    Writes under the job folder: the split rows, the metrics row, actual
+    versus predicted pairs with their range, the first hundred test rows as a
+    trace and the permutation importances.  The saved model is reloaded and
+    must give the same test predictions as the fitted one.
+    """
+    out = job_dir(spark, root, "training")
+    rows = materialise(split_rows(Landing(spark, root)), f"{out}/rows")
+    train = rows.where(F.col("split") == "train")
+    test = rows.where(F.col("split") == "test")
+    fitted = M.fit_forecaster(train)
+    path = model_path or default_model_path(spark, root)
+    M.save_model(fitted, path)
+    model = M.load_model(path)
+
+    a = M.predict(fitted, test).select("position", F.col("prediction").alias("_a"))
+    b = M.predict(model, test).select("position", F.col("prediction").alias("_b"))
+    differing = a.join(b, "position", "full").where(~F.col("_a").eqNullSafe(F.col("_b"))).count()
+    if differing:
+        raise RuntimeError(f"reloaded forecaster at {path!r} differs on {differing} test rows")
+
+    metrics = materialise(evaluate(model, rows), f"{out}/metrics")
+    scored = M.predict(model, test).select(
+        "location", "date", "position", F.col(LABEL).alias("actual"), "prediction")
+    with_range(scored, "actual", "prediction").select(
+        "location", "date", "actual", "prediction", "lo", "hi") \
+        .write.mode("overwrite").parquet(f"{out}/actual_vs_predicted")
+    trace(scored.withColumnRenamed("prediction", "predicted")) \
+        .write.mode("overwrite").parquet(f"{out}/trace")
+    importance_table(model, test).write.mode("overwrite").parquet(f"{out}/permutation_importance")
+    return metrics
+
+
+def permutation_importance(spark: SparkSession, root: str, repeats: int = 10, seed: int = 42) -> DataFrame:
+    """Features ranked by the R squared lost when each is shuffled on the test set."""
+    model = forecaster(spark, root)
+    test = split_rows(Landing(spark, root)).where(F.col("split") == "test")
+    return importance_table(model, test, repeats, seed).select(
+        "feature", "importance_mean", "importance_std", "position")
+
+
+# ---- early stopping -----------------------------------------------------------
+
+EARLY_STOP_MIN_ROWS = 10_000
+PATIENCE = 10
+VALIDATION_FRACTION = 0.1
+
+
+def stopping_round(losses, patience: int = PATIENCE, tol: float = 1e-7) -> int:
+    """Rounds kept: boosting stops once ``patience`` rounds in a row fail to beat
+    the loss reached ``patience`` rounds earlier by more than ``tol``.
+
+    ``losses[i]`` is the validation loss after ``i + 1`` rounds.
+    """
+    for i in range(patience, len(losses)):
+        if min(losses[i - patience + 1:i + 1]) >= losses[i - patience] - tol:
+            return i + 1
+    return len(losses)
+
+
+def validation_flag(seed: int = 42, fraction: float = VALIDATION_FRACTION):
+    """Seeded hash of the row key: independent of partitioning, so reruns hold the same rows."""
+    bucket = F.pmod(F.xxhash64(F.lit(seed), F.col("location"), F.col("date")), F.lit(1_000_000))
+    return bucket < F.lit(int(fraction * 1_000_000))
+
+
+def train_with_early_stopping(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+    """Fit with early stopping on a held-back tenth of large train sets; report rounds and test scores.
+
+    Boosting is deterministic here (no subsampling), so the first ``k`` trees
+    of a 300-round fit are the model a ``k``-round fit gives: the fit runs the
+    full budget once, reads the validation loss after every round from the
+    fitted ensemble, and refits with the kept number of rounds.
+    """
+    out = job_dir(spark, root, "early-stopping")
+    rows = materialise(split_rows(Landing(spark, root)), f"{out}/rows")
+    train = rows.where(F.col("split") == "train")
+    test = rows.where(F.col("split") == "test")
+    n_train = train.count()
+    max_iter = M.DEFAULTS["max_iter"]
+    if n_train > EARLY_STOP_MIN_ROWS:
+        flagged = train.withColumn("_validation", validation_flag())
+        fit_rows = flagged.where(~F.col("_validation"))
+        validation = flagged.where(F.col("_validation"))
+        full = M.fit_forecaster(fit_rows, max_iter=max_iter)
+        prepared = M.prepare(full, validation)
+        losses = M.gbt_stage(full).evaluateEachIteration(prepared, "squared")
+        rounds = stopping_round(list(losses))
+        model = full if rounds == max_iter else M.fit_forecaster(fit_rows, max_iter=rounds)
+        n_fit, n_val = fit_rows.count(), validation.count()
+    else:
+        model = forecaster(spark, root)
+        rounds, n_fit, n_val = max_iter, n_train, 0
+    M.save_model(model, model_path or f"{model_dir(spark)}/forecaster-early-{_fingerprint(root)}")
+    scored = M.predict(model, test).withColumnRenamed(LABEL, "actual")
+    m = regression_metrics(scored, "actual", "prediction")
+    return m.select(F.lit(n_train).cast("bigint").alias("n_train"), F.lit(n_fit).cast("bigint").alias("n_fit"),
+                    F.lit(n_val).cast("bigint").alias("n_validation"), F.lit(rounds).cast("int").alias("rounds"),
+                    "mae", "r2")
+
+
+# ---- scoring the whole history ---------------------------------------------------
+
+def backfill_forecasts(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+    """The saved forecaster scored on every complete daily row, last days included."""
+    model = M.load_model(model_path or default_model_path(spark, root))
+    land = Landing(spark, root)
+    rows = FT.training_table(combined_daily(land), require_label=False)
+    split = split_rows(land).select("location", "date", "split")
+    scored = M.predict(model, rows).join(split, ["location", "date"], "left")
+    band = risk_band(F.col("prediction"))
+    return scored.select("location", "date", F.date_add("date", 1).alias("forecast_date"), "prediction",
+                         band.alias("band"), band_label(band).alias("label"),
+                         F.coalesce("split", F.lit("none")).alias("split"))
+
+
+# ---- walk-forward backtest -------------------------------------------------------
+
+BACKTEST_MONTHS = [f"2024-{m:02d}-01" for m in range(1, 13)]
+
+
+def backtest_month(rows: DataFrame, month: str, out: str) -> DataFrame:
+    """Fit on rows whose label was known before ``month`` and score the month's rows."""
+    first = F.to_date(F.lit(month))
+    train = rows.where(F.date_add("date", 1) < first)
+    test = rows.where((F.col("date") >= first) & (F.col("date") < F.add_months(first, 1)))
+    if train.isEmpty() or test.isEmpty():
+        return None
+    n_train = train.count()
+    model = M.fit_forecaster(train)
+    scored = M.predict(model, test).select("location", "date", LABEL, "aqi", "prediction")
+    scored = scored.withColumns({"month": first, "n_train": F.lit(n_train).cast("bigint")})
+    return materialise(scored, f"{out}/scores/{month}")
+
+
+def walk_forward_backtest(spark: SparkSession, root: str, months=BACKTEST_MONTHS,
+                          parallel: int = 4) -> DataFrame:
+    """Month-by-month test scores of a forecaster refitted on everything known before each month.
+
+    Months are independent fits, submitted as concurrent Spark jobs from a
+    small thread pool; each month's scores are written before the report is
+    assembled, so the report reads only written tables.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    out = job_dir(spark, root, "backtest")
+    rows = materialise(training_rows(Landing(spark, root)), f"{out}/rows")
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        done = [s for s in pool.map(lambda m: backtest_month(rows, m, out), months) if s is not None]
+    if not done:
+        return spark.createDataFrame(
+            [], "month date, n_train bigint, n_test bigint, r2 double, mae double, rmse double, "
+                "persistence_mae double")
+    scored = done[0]
+    for s in done[1:]:
+        scored = scored.unionByName(s)
+    m = regression_metrics(scored, LABEL, "prediction", by=["month", "n_train"])
+    persistence = scored.groupBy("month").agg(F.avg(F.abs(F.col(LABEL) - F.col("aqi"))).alias("persistence_mae"))
+    return m.join(persistence, "month").select(
+        "month", F.col("n_train").cast("bigint"), F.col("n").alias("n_test").cast("bigint"),
+        "r2", "mae", "rmse", "persistence_mae")
