@@ -107,7 +107,11 @@ def serving_features_training_alignment(spark: SparkSession, root: str) -> DataF
 
 def forecasts(model, land: Landing) -> DataFrame:
     """Score every valid live request: prediction, band, label and display text."""
-    f = filled(land)
+    return score_requests(model, filled(land))
+
+
+def score_requests(model, f: DataFrame) -> DataFrame:
+    """Forecast rows of filled live series (one series per response)."""
     d = SV.live_daily(f)
     t = SV.target_day(f, d)
     feats = SV.serving_features(d, t, "target")
