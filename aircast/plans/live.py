@@ -173,3 +173,69 @@ def serving_training_skew(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce("serve_rows", F.lit(0)).cast("bigint").alias("serve_rows"),
         F.coalesce("serve_nulls", F.lit(0)).cast("bigint").alias("serve_nulls"),
         "train_mean", "serve_mean", gap.alias("std_diff"))
+
+
+def nightly_refresh(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Collect settled history, merge it into the daily table, retrain, forecast live requests.
+
+    Each stage writes its output under the run's folder (one per data folder
+    and ``as_of``) and later stages read only those outputs.  A stage whose
+    output is complete (``_SUCCESS`` present) is not run again, so a run that
+    stopped resumes at the first unfinished stage; a failing stage leaves the
+    earlier outputs and writes nothing for later ones.
+    """
+    from aircast.plans import history as H
+    from aircast.plans import training as TR
+    from aircast.operators import features as FT
+    from aircast.operators import split as SP
+    from aircast.schema import DEFAULT_AS_OF
+    from aircast.sources.archive import read_daily_archive
+    from aircast.streaming.tables import path_exists
+
+    as_of = as_of or DEFAULT_AS_OF
+    land = Landing(spark, root)
+    work = TR.job_dir(spark, root, f"nightly-{as_of}")
+
+    def stage(name: str, build) -> DataFrame:
+        path = f"{work}/{name}"
+        if not path_exists(spark, f"{path}/_SUCCESS"):
+            build(path)
+        return spark.read.parquet(path)
+
+    daily = stage("daily", lambda p: H.history(land, as_of).write.mode("overwrite").parquet(p))
+    merged = stage("merged", lambda p: H.merge_daily(read_daily_archive(land.archive), daily)
+                   .write.mode("overwrite").parquet(p))
+
+    def train(p: str) -> None:
+        rows = TR.materialise(SP.ordered_split(FT.training_table(merged)), f"{work}/split_rows")
+        # The metrics row is written last, so its _SUCCESS marks a saved model.
+        TR.fit_and_report(rows, f"{work}/model", f"{work}/reports")
+        spark.read.parquet(f"{work}/reports/metrics").write.mode("overwrite").parquet(p)
+
+    stage("metrics", train)
+    model = M.load_model(f"{work}/model")
+
+    def serve(p: str) -> None:
+        conditions(land).write.mode("overwrite").parquet(f"{work}/conditions")
+        forecasts(model, land).write.mode("overwrite").parquet(p)
+
+    return stage("forecasts", serve)
+
+
+def forecast_explanations(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+    """Each live forecast broken into per-feature contributions that add up to its prediction.
+
+    Contributions are measured from a reference request (training medians,
+    the most common training location); the reference's distance from the
+    model's average training prediction is reported as ``offset``.
+    """
+    from aircast.operators import explain as X
+    from aircast.plans.training import default_model_path, split_rows
+    from aircast.schema import FEATURES
+    model = M.load_model(model_path or default_model_path(spark, root))
+    land = Landing(spark, root)
+    train = split_rows(land).where(F.col("split") == "train")
+    reference = X.reference_row(train, FEATURES, category="location")
+    average = M.predict(model, train).agg(F.avg("prediction").alias("average_prediction"))
+    return X.explain(features(land, "target"), "response_id", lambda df: M.predict(model, df),
+                     FEATURES, reference, average)

@@ -237,10 +237,14 @@ def train_and_evaluate(spark: SparkSession, root: str, model_path: str | None =
     """
     out = job_dir(spark, root, "training")
     rows = materialise(split_rows(Landing(spark, root)), f"{out}/rows")
+    return fit_and_report(rows, model_path or default_model_path(spark, root), out)
+
+
+def fit_and_report(rows: DataFrame, path: str, out: str) -> DataFrame:
+    """Fit on the train rows of split ``rows``, save to ``path``, write the reports under ``out``."""
     train = rows.where(F.col("split") == "train")
     test = rows.where(F.col("split") == "test")
     fitted = M.fit_forecaster(train)
-    path = model_path or default_model_path(spark, root)
     M.save_model(fitted, path)
     model = M.load_model(path)
 
