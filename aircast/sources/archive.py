@@ -22,3 +22,26 @@ def read_daily_archive(archive: DataFrame) -> DataFrame:
         *DAILY_MEASURES,
         trim_name(F.col("city")).alias("city"))
     return typed.dropDuplicates(["location_id", "date"])
+
+
+DAILY_CSV_SCHEMA = ("location_id BIGINT, date DATE, temp DOUBLE, humidity DOUBLE, wind_speed DOUBLE, "
+                    "wind_dir DOUBLE, rain DOUBLE, pm10 DOUBLE, pm2_5 DOUBLE, no2 DOUBLE, o3 DOUBLE, "
+                    "aqi DOUBLE, city STRING")
+
+
+def write_daily_csv(daily: DataFrame, path: str) -> bool:
+    """Overwrite the daily table at ``path`` as CSV with a header.
+
+    Nothing is written when ``daily`` has no rows, so a run in which every
+    fetch was rejected leaves the previous table in place.  Returns whether
+    the table was written.
+    """
+    if daily.isEmpty():
+        return False
+    daily.write.mode("overwrite").option("header", True).csv(path)
+    return True
+
+
+def read_daily_csv(spark, path: str) -> DataFrame:
+    """Read a daily table written by ``write_daily_csv`` with its declared types."""
+    return spark.read.schema(DAILY_CSV_SCHEMA).option("header", True).csv(path)
