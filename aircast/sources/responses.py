@@ -67,7 +67,10 @@ def parse_responses(raw: DataFrame, feed: Feed) -> DataFrame:
     """
     keep = [c for c in raw.columns if c != "body"]
     j = F.from_json("body", payload_schema(feed), {"columnNameOfCorruptRecord": _CORRUPT})
-    parsed = raw.select(*keep, F.col("body"), j.alias("_j"))
+    # The parsed payload is the output of a one-row generator, so a filter on
+    # the reason cannot be pushed below it by inlining ``from_json`` into each
+    # of the checks: every body is parsed exactly once.
+    parsed = raw.select(*keep, F.col("body"), F.inline(F.array(F.struct(j.alias("_j")))))
     h = F.col("_j.hourly")
     return parsed.select(
         *keep,

@@ -12,6 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from aircast.schema import AIR, FORECAST, WEATHER, Feed
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    Parsing response bodies is the CPU-heavy step.  A landed table made of a
+    few files with one row group each is read by a few tasks, so before the
+    parse its rows are dealt round-robin over the default parallelism.  A
+    large landing already yields many splits and is left as it is, with no
+    extra exchange.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 class Landing:
     """The project's tables under one folder."""
 
@@ -23,7 +36,7 @@ class Landing:
         return self.spark.read.parquet(f"{self.root}/{name}.parquet")
 
     def responses(self, feed: Feed) -> DataFrame:
-        return self.table(f"{feed.name}_responses")
+        return spread(self.table(f"{feed.name}_responses"))
 
     @property
     def air(self) -> DataFrame:
