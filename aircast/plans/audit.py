@@ -318,3 +318,40 @@ def archive_feed_overlap_diff(spark: SparkSession, root: str) -> DataFrame:
     return p.where(~F.col("a").eqNullSafe(F.col("b"))).select(
         "location_id", "date", "measure", F.col("a").alias("archived"), F.col("b").alias("fresh"),
         (F.col("b") - F.col("a")).alias("diff"))
+
+
+# The same reports stated in SQL over the landed tables (views named after
+# them), used to check the Spark jobs.
+LATE_ARRIVAL_REPORT_SQL = """
+WITH r AS (
+  SELECT DISTINCT 'air' AS feed, response_id, location_id, fetched_at, end_date FROM air_responses
+  UNION ALL
+  SELECT DISTINCT 'weather' AS feed, response_id, location_id, fetched_at, end_date FROM weather_responses
+), d AS (
+  SELECT r.feed, CAST(date_trunc('month', r.end_date) AS DATE) AS month,
+         (epoch_us(r.fetched_at)
+          - (epoch_us(CAST(r.end_date + INTERVAL 1 DAY AS TIMESTAMP)) - CAST(l.utc_offset_minutes AS BIGINT) * 60000000))
+         / 3600000000.0 AS h
+  FROM r JOIN locations l USING (location_id)
+)
+SELECT feed, month, count(*) AS responses, min(h) AS min_hours, avg(h) AS mean_hours,
+       max(h) AS max_hours, avg(CASE WHEN h >= 96 THEN 1.0 ELSE 0.0 END) AS settled_share
+FROM d GROUP BY feed, month
+"""
+
+DUPLICATE_LANDINGS_SQL = """
+SELECT 'air' AS feed, response_id, min(location_id) AS location_id, count(*) AS copies,
+       CASE WHEN count(DISTINCT (location_id, fetched_at, start_date, end_date, http_status, body)) = 1
+            THEN 1 ELSE 0 END AS identical
+FROM air_responses GROUP BY response_id HAVING count(*) >= 2
+UNION ALL
+SELECT 'weather' AS feed, response_id, min(location_id) AS location_id, count(*) AS copies,
+       CASE WHEN count(DISTINCT (location_id, fetched_at, start_date, end_date, http_status, body)) = 1
+            THEN 1 ELSE 0 END AS identical
+FROM weather_responses GROUP BY response_id HAVING count(*) >= 2
+UNION ALL
+SELECT 'forecast' AS feed, response_id, min(location_id) AS location_id, count(*) AS copies,
+       CASE WHEN count(DISTINCT (location_id, requested_at, past_days, forecast_days, body)) = 1
+            THEN 1 ELSE 0 END AS identical
+FROM forecast_responses GROUP BY response_id HAVING count(*) >= 2
+"""
