@@ -15,30 +15,43 @@ KEY = "response_id"
 
 
 def live_daily(filled: DataFrame) -> DataFrame:
-    """Filled hours rolled up to local days per response, empty days inside added."""
-    daily = daily_rollup(filled, (KEY,), "time", hours=None)
-    return dense_days(daily, (KEY,), "date", zero_cols=("rain",))
+    """Filled hours rolled up to local days per response, empty days inside added.
+
+    The request's location and time ride along as grouping keys; they are
+    fixed per response, so the data stays partitioned by response alone and
+    every later step (target day, lags) runs without another exchange.
+    """
+    keys = (KEY, "location_id", "requested_at")
+    daily = daily_rollup(filled, keys, "time", hours=None)
+    return dense_days(daily, keys, "date", zero_cols=("rain",))
+
+
+def _with_target(daily: DataFrame) -> DataFrame:
+    """Add each response's target day: tomorrow (request date + 1) when present, else the last day."""
+    w = Window.partitionBy(KEY)
+    tomorrow = F.date_add(F.to_date("requested_at"), 1)
+    tm = F.max(F.when(F.col("date") == tomorrow, F.col("date"))).over(w)
+    return daily.withColumn("target_date", F.coalesce(tm, F.max("date").over(w)))
 
 
-def target_day(filled: DataFrame, daily: DataFrame) -> DataFrame:
-    """Tomorrow (request date + 1) when the window has it, else the window's last day."""
-    req = filled.groupBy(KEY).agg(F.any_value("location_id").alias("location_id"),
-                                  F.any_value("requested_at").alias("requested_at"))
-    days = daily.join(req.select(KEY, "requested_at"), KEY).groupBy(KEY).agg(
-        F.max(F.when(F.col("date") == F.date_add(F.to_date("requested_at"), 1), F.col("date"))).alias("_tm"),
-        F.max("date").alias("_last"))
-    return req.join(days, KEY).select(
-        KEY, "location_id", "requested_at", F.coalesce("_tm", "_last").alias("target_date"))
+def target_day(daily: DataFrame) -> DataFrame:
+    """Day to forecast per response, from its live daily rows."""
+    return _with_target(daily).groupBy(KEY).agg(
+        F.any_value("location_id").alias("location_id"),
+        F.any_value("requested_at").alias("requested_at"),
+        F.max("target_date").alias("target_date"))
 
 
-def serving_features(daily: DataFrame, targets: DataFrame, alignment: str = "target") -> DataFrame:
-    """The sixteen model features of each response's target day T.
+def serving_features(daily: DataFrame, alignment: str = "target") -> DataFrame:
+    """The sixteen model features of each response's target day T, plus ``target_date``.
 
     ``alignment="target"`` serves as the live path does: weather and calendar
     of T, pollutants and ``aqi`` of T-1 (also as ``aqi_lag1``), ``aqi_lag2``
     of T-2.  ``alignment="training"`` builds the row of D = T-1 exactly as
     training does: everything from D, lags from D-1 and D-2.  The daily rows
     are dense, so a lag of n rows is n days; a day outside the window is NULL.
+    Lags and the target day are windows over one partitioning by response,
+    followed by a filter: no join.
     """
     w = Window.partitionBy(KEY).orderBy("date")
     pollutants = ["pm10", "pm2_5", "no2", "o3"]
@@ -55,21 +68,20 @@ def serving_features(daily: DataFrame, targets: DataFrame, alignment: str = "tar
 
     cal_date = F.date_sub(F.col("date"), shift_w)
     extra = 1 if alignment == "training" else 0
-    lagged = daily.select(
-        KEY, "date",
+    lagged = _with_target(daily).select(
+        KEY, "location_id", "date", "target_date",
         *[at(c, shift_w).alias(c) for c in weather],
         *[at(c, shift_p).alias(c) for c in pollutants],
         at("aqi", shift_p).alias("aqi"),
         at("aqi", shift_p + extra).alias("aqi_lag1"),
         at("aqi", shift_p + 1 + extra).alias("aqi_lag2"))
-    wanted = targets.select(KEY, "location_id", F.col("target_date").alias("date"))
-    rows = lagged.join(wanted, [KEY, "date"])
+    rows = lagged.where(F.col("date") == F.col("target_date"))
     return rows.select(
         KEY, F.col("location_id").alias("location"),
         F.month(cal_date).cast("int").alias("month"),
         F.dayofyear(cal_date).cast("int").alias("day_of_year"),
         is_weekend(cal_date).alias("is_weekend"),
-        *weather, "aqi", "aqi_lag1", "aqi_lag2", *pollutants)
+        *weather, "aqi", "aqi_lag1", "aqi_lag2", *pollutants, "target_date")
 
 
 def nearest_observation(filled: DataFrame, measures: Sequence[str] = HOURLY_MEASURES) -> DataFrame:

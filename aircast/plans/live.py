@@ -81,7 +81,7 @@ def live_daily_rollup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def targets(land: Landing) -> DataFrame:
-    return SV.target_day(filled(land), daily(land))
+    return SV.target_day(daily(land))
 
 
 def target_day(spark: SparkSession, root: str) -> DataFrame:
@@ -90,9 +90,7 @@ def target_day(spark: SparkSession, root: str) -> DataFrame:
 
 
 def features(land: Landing, alignment: str = "target") -> DataFrame:
-    f = filled(land)
-    d = SV.live_daily(f)
-    return SV.serving_features(d, SV.target_day(f, d), alignment)
+    return SV.serving_features(daily(land), alignment).drop("target_date")
 
 
 def serving_features(spark: SparkSession, root: str) -> DataFrame:
@@ -112,15 +110,12 @@ def forecasts(model, land: Landing) -> DataFrame:
 
 def score_requests(model, f: DataFrame) -> DataFrame:
     """Forecast rows of filled live series (one series per response)."""
-    d = SV.live_daily(f)
-    t = SV.target_day(f, d)
-    feats = SV.serving_features(d, t, "target")
+    feats = SV.serving_features(SV.live_daily(f), "target")
     scored = M.predict(model, feats)
-    out = scored.join(t.select("response_id", "location_id", "target_date"), "response_id")
     band = risk_band(F.col("prediction"))
-    return out.select("response_id", "location_id", "target_date", "prediction",
-                      band.alias("band"), band_label(band).alias("label"),
-                      SV.whole_number(F.col("prediction")).alias("display"))
+    return scored.select("response_id", F.col("location").alias("location_id"), "target_date", "prediction",
+                         band.alias("band"), band_label(band).alias("label"),
+                         SV.whole_number(F.col("prediction")).alias("display"))
 
 
 def forecast_next_day(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
