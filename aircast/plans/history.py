@@ -141,12 +141,17 @@ def build_daily_history(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) ->
 def merge_daily(target: DataFrame, source: DataFrame, keys=("location_id", "date")) -> DataFrame:
     """Source rows replace target rows with the same key; nothing is deleted.
 
-    An anti-join keeps the target rows the source does not cover, so running
-    the merge again with the same source gives the same table.
+    Both tables are tagged with a priority, unioned and reduced per key to
+    the row of the best priority, so each input is read once and one shuffle
+    on the key does the merge.  Running the merge again with the same source
+    gives the same table.
     """
     keys = list(keys)
-    kept = target.join(source.select(*keys), keys, "left_anti")
-    return source.select(*DAILY_COLUMNS).unionByName(kept.select(*DAILY_COLUMNS))
+    values = [c for c in DAILY_COLUMNS if c not in keys]
+    tagged = source.select(*DAILY_COLUMNS, F.lit(0).alias("_prio")).unionByName(
+        target.select(*DAILY_COLUMNS, F.lit(1).alias("_prio")))
+    best = F.min_by(F.struct(*values), F.col("_prio")).alias("_row")
+    return tagged.groupBy(*keys).agg(best).select(*keys, "_row.*").select(*DAILY_COLUMNS)
 
 
 def combined_daily(land: Landing, as_of=DEFAULT_AS_OF) -> DataFrame:
