@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import Imputer, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
@@ -61,11 +62,21 @@ def build_pipeline(n_locations: int, max_iter: int = DEFAULTS["max_iter"],
 
 
 def fit_forecaster(train: DataFrame, **params) -> PipelineModel:
-    """Fit on the given rows (features and ``target_aqi``)."""
-    n_loc = train.select("location").distinct().count()
+    """Fit on the given rows (features and ``target_aqi``).
+
+    The indexer, the imputer and the trees each read the rows; they are
+    persisted (memory, then disk) for the fit, so the daily table behind them
+    is computed once.  It is one row per location and day, far smaller than
+    the raw feeds it comes from.
+    """
     cols = ["location", *NUMERIC_FEATURES, LABEL]
     extra = [params["validation_col"]] if params.get("validation_col") else []
-    return build_pipeline(n_loc, **params).fit(train.select(*cols, *extra))
+    rows = train.select(*cols, *extra).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        n_loc = rows.select("location").distinct().count()
+        return build_pipeline(n_loc, **params).fit(rows)
+    finally:
+        rows.unpersist()
 
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
