@@ -14,7 +14,7 @@ from aircast.operators import features as FT
 from aircast.operators import importance as IMP
 from aircast.operators import model as M
 from aircast.operators import split as SP
-from aircast.operators.metrics import regression_metrics
+from aircast.operators.metrics import r2_expr, regression_metrics
 from aircast.plans.history import combined_daily
 from aircast.plans.store import model_dir, table_dir
 from aircast.schema import DEFAULT_AS_OF, FEATURES, LABEL
@@ -190,6 +190,54 @@ def monthly_model_error(spark: SparkSession, root: str) -> DataFrame:
         F.avg(err).alias("bias"), F.avg("actual").alias("mean_actual"))
 
 
+def per_location_forecaster(spark: SparkSession, root: str, split: DataFrame):
+    """The forecaster fitted on every location's head rows, saved beside the main one.
+
+    The main forecaster is trained on the ordered split, whose train rows
+    include other locations' tails; scoring it on each location's tail would
+    score it on rows it was fitted on.  This one never sees a tail.
+    """
+    path = default_model_path(spark, root) + "-per-location"
+    try:
+        return M.load_model(path)
+    except FileNotFoundError:
+        model = M.fit_forecaster(split.where(F.col("split") == "train"))
+        M.save_model(model, path)
+        return model
+
+
+def per_location_model_error(spark: SparkSession, root: str) -> DataFrame:
+    """The forecaster scored on each location's own held-out tail, next to the stand-in forecast.
+
+    Each location keeps its latest tenth of rows as its test set (the same
+    split as the per-location stand-in metrics); one model is fitted on all
+    the remaining rows.  Model and stand-in errors come from one aggregation
+    per location, so ``mae_skill`` (1 - model MAE / stand-in MAE) compares
+    them on exactly the same rows.  The split rows are written once and read
+    back, so the fit and the scoring start from the daily table, not the raw
+    feeds.
+    """
+    split = materialise(SP.per_key_split(training_rows(Landing(spark, root))),
+                        job_dir(spark, root, "per-location-split"))
+    model = per_location_forecaster(spark, root, split)
+    scored = M.predict(model, split.where(F.col("split") == "test"))
+    y = F.col(LABEL)
+    model_err, base_err = F.col("prediction") - y, F.col("aqi") - y
+    agg = scored.groupBy("location").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg(F.abs(model_err)).alias("mae"), F.sum(model_err * model_err).alias("_sse"),
+        F.avg(F.abs(base_err)).alias("persistence_mae"), F.sum(base_err * base_err).alias("_sse_base"),
+        F.var_pop(y).alias("_var"))
+    n = F.col("n")
+    return agg.select(
+        "location", "n", "mae", F.sqrt(F.col("_sse") / n).alias("rmse"),
+        r2_expr(F.col("_sse"), n, F.col("_var")).alias("r2"),
+        "persistence_mae", F.sqrt(F.col("_sse_base") / n).alias("persistence_rmse"),
+        r2_expr(F.col("_sse_base"), n, F.col("_var")).alias("persistence_r2"),
+        F.when(F.col("persistence_mae") > 0, 1.0 - F.col("mae") / F.col("persistence_mae"))
+        .alias("mae_skill"))
+
+
 def evaluate(model, rows: DataFrame) -> DataFrame:
     """One metrics row of a fitted model: split sizes, test metrics, mean baseline."""
     train = rows.where(F.col("split") == "train")

@@ -62,3 +62,28 @@ def test_stopping_round():
     assert training.stopping_round([5.0 - i for i in range(30)]) == 30
     losses = [10, 9, 8, 7] + [7.5] * 20
     assert training.stopping_round(losses) == 14
+
+
+def test_per_location_model_error_matches_its_rows(spark, small):
+    got = training.per_location_model_error(spark, small).toPandas().set_index("location").sort_index()
+    base = training.per_location_persistence_metrics(spark, small).toPandas().set_index("location").sort_index()
+    assert list(got.index) == list(base.index)
+    assert (got["n"] == base["n"]).all()
+    for col in ("mae", "rmse", "r2"):
+        assert np.allclose(got[f"persistence_{col}"], base[col], atol=1e-9)
+
+    from aircast.operators import model as M
+    from aircast.sources.tables import Landing
+    model = M.load_model(training.default_model_path(spark, small) + "-per-location")
+    split = SP.per_key_split(training.training_rows(Landing(spark, small)))
+    scored = M.predict(model, split.where(F.col("split") == "test")).select(
+        "location", LABEL, "prediction").toPandas()
+    train_keys = split.where(F.col("split") == "train").select("location", "date").toPandas()
+    test_keys = split.where(F.col("split") == "test").select("location", "date").toPandas()
+    assert len(train_keys.merge(test_keys, on=["location", "date"])) == 0
+    for loc, g in scored.groupby("location"):
+        err = g["prediction"] - g[LABEL]
+        assert abs(got.loc[loc, "mae"] - err.abs().mean()) < 1e-9
+        assert abs(got.loc[loc, "rmse"] - np.sqrt((err ** 2).mean())) < 1e-9
+        want_skill = 1 - got.loc[loc, "mae"] / got.loc[loc, "persistence_mae"]
+        assert abs(got.loc[loc, "mae_skill"] - want_skill) < 1e-12
