@@ -233,29 +233,37 @@ def approx_reporting_locations(spark: SparkSession, root: str) -> DataFrame:
 def missing_hour_runs(spark: SparkSession, root: str) -> DataFrame:
     """Maximal runs of consecutive hours without a usable reading, per location and measure.
 
-    Only present hours are touched: ``lag`` over each (location, measure)
-    series finds gaps between consecutive usable hours, and the location's
-    first and last hour in either feed close the leading and trailing runs.
-    No hourly calendar is generated.
+    Only hours some fetch delivered are touched; no hourly calendar is
+    generated.  Both feeds are unpivoted into one stream of (location,
+    measure, hour, value) cells and shuffled once by (location, measure).
+    Over that partitioning a window finds the previous usable hour of every
+    cell (gaps between usable hours), and an aggregate that reuses the same
+    partitioning gives each series' first and last delivered and usable hour.
+    Those few rows per series then give the location's span over both feeds,
+    which closes the leading and trailing runs, so each feed is read once.
     """
     land = Landing(spark, root)
     wea, air = H.latest_weather(land), H.latest_air(land)
-    span = wea.select("location_id", "time").unionByName(air.select("location_id", "time")) \
-        .groupBy("location_id").agg(F.min("time").alias("lo"), F.max("time").alias("hi"))
-    present = wea.unpivot(["location_id", "time"], WEATHER_MEASURES, "measure", "value") \
-        .unionByName(air.unpivot(["location_id", "time"], AIR_MEASURES, "measure", "value")) \
-        .where(F.col("value").isNotNull()).select("location_id", "measure", "time")
+    cells = wea.unpivot(["location_id", "time"], WEATHER_MEASURES, "measure", "value") \
+        .unionByName(air.unpivot(["location_id", "time"], AIR_MEASURES, "measure", "value"))
+    usable_time = F.when(F.col("value").isNotNull(), F.col("time"))
+    w = Window.partitionBy("location_id", "measure").orderBy("time") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    walked = cells.select("location_id", "measure", "time", "value",
+                          F.last(usable_time, ignorenulls=True).over(w).alias("prev"))
     one_hour = F.expr("INTERVAL 1 HOUR")
-    w = Window.partitionBy("location_id", "measure").orderBy("time")
-    inner = present.select("location_id", "measure", F.lag("time").over(w).alias("prev"), "time") \
-        .where(F.col("prev").isNotNull() & (F.col("time") > F.col("prev") + one_hour)) \
+    inner = walked.where(F.col("value").isNotNull() & F.col("prev").isNotNull()
+                         & (F.col("time") > F.col("prev") + one_hour)) \
         .select("location_id", "measure", (F.col("prev") + one_hour).alias("run_start"),
                 (F.col("time") - one_hour).alias("run_end"))
-    bounds = present.groupBy("location_id", "measure").agg(F.min("time").alias("first"),
-                                                           F.max("time").alias("last"))
+    series = walked.groupBy("location_id", "measure").agg(
+        F.min("time").alias("lo_m"), F.max("time").alias("hi_m"),
+        F.min(usable_time).alias("first"), F.max(usable_time).alias("last"))
+    span = series.groupBy("location_id").agg(F.min("lo_m").alias("lo"), F.max("hi_m").alias("hi"))
     per_measure = span.select("location_id", "lo", "hi",
                               F.explode(F.array(*[F.lit(m) for m in HOURLY_MEASURES])).alias("measure"))
-    edges = per_measure.join(bounds, ["location_id", "measure"], "left")
+    edges = per_measure.join(series.select("location_id", "measure", "first", "last"),
+                             ["location_id", "measure"], "left")
     lead = edges.where(F.col("first").isNull() | (F.col("first") > F.col("lo"))).select(
         "location_id", "measure", F.col("lo").alias("run_start"),
         F.coalesce(F.col("first") - one_hour, F.col("hi")).alias("run_end"))
