@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aircast.functions.bands import risk_band
 from aircast.schema import DAILY_AGGREGATES, DAILY_MEASURES
 
 
@@ -68,3 +69,14 @@ def dense_days(daily: DataFrame, keys: Sequence[str] = ("location_id",), date: s
             out.append(F.when(real, F.col(c)).alias(c))
     return days.select(*keys, F.col("_day").alias(date),
                        F.when(real, 0).otherwise(1).cast("int").alias("filled"), *out)
+
+
+def band_hours(hourly: DataFrame, keys: Sequence[str] = ("location_id",), time: str = "time",
+               value: str = "aqi") -> DataFrame:
+    """Hours per key, day of ``time`` and risk band of ``value``.
+
+    A plain count per group, reduced map-side before the shuffle; the groups
+    are keys times days times a handful of bands.
+    """
+    return hourly.groupBy(*keys, F.to_date(time).alias("date"), risk_band(F.col(value)).alias("band")) \
+        .agg(F.count(F.lit(1)).alias("hours"))

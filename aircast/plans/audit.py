@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aircast.functions.bands import band_label, risk_band
+from aircast.functions.bands import band_label
 from aircast.functions.names import normalise_name, trim_name
 from aircast.functions.timefmt import month_start
+from aircast.operators import rollup as R
 from aircast.plans import history as H
 from aircast.schema import (AIR, AIR_MEASURES, DAILY_MEASURES, FORECAST, HOURLY_MEASURES, WEATHER,
                             WEATHER_MEASURES)
@@ -213,8 +214,7 @@ def approx_aqi_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def hourly_band_hours(spark: SparkSession, root: str) -> DataFrame:
     """Hours each location spent in each AQI risk band, per local day."""
     o = H.observations(Landing(spark, root)).where(F.col("aqi").isNotNull())
-    g = o.groupBy("location_id", F.to_date("time").alias("date"), risk_band(F.col("aqi")).alias("band")) \
-        .agg(F.count(F.lit(1)).alias("hours"))
+    g = R.band_hours(o)
     return g.select("location_id", "date", "band", band_label(F.col("band")).alias("label"), "hours")
 
 
