@@ -11,7 +11,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aircast.llm import pieces, simhash, token_archive
+from aircast.llm import chat, credentials, multi_index, packing, pieces, quality, simhash, token_archive
 from aircast.plans.store import work_root
 
 
@@ -38,3 +38,29 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
 def piece_round_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document as word pieces and decode it again, with digests of both."""
     return pieces.round_trip_digests(table(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def text_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Judge every document by the weighted votes of simple rules."""
+    found = quality.judged(table(spark, folder, "documents"), ["doc_id"])
+    return found.select("row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "quality")
+
+
+def length_buckets(spark: SparkSession, folder: str) -> DataFrame:
+    """Pack all documents into batches of 65,536 tokens over 16 length buckets with the least padding."""
+    return packing.pack_documents(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"), ["doc_id"])
+
+
+def repaired_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """Every conversation with its turns in legal order, rendered for training."""
+    return chat.repaired(table(spark, folder, "conversations"))
+
+
+def linked_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate groups of all embeddings with one label, at a cosine of 0.93 or more."""
+    return multi_index.linked_vectors(table(spark, folder, "embeddings"), threshold=0.93)
+
+
+def credential_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials in every document, with the weak parts that others confirm."""
+    return credentials.scan(table(spark, folder, "documents"))
