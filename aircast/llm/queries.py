@@ -11,7 +11,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aircast.llm import chat, credentials, multi_index, packing, pieces, quality, simhash, token_archive
+from aircast.llm import chat, credentials, language_model, multi_index, packing, pieces, quality, simhash, token_archive
 from aircast.plans.store import work_root
 
 
@@ -64,3 +64,8 @@ def linked_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def credential_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Credentials in every document, with the weak parts that others confirm."""
     return credentials.scan(table(spark, folder, "documents"))
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document under a language model of the other documents."""
+    return language_model.scores(table(spark, folder, "documents"))

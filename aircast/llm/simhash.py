@@ -110,3 +110,14 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int = 3, max_distance: i
     named = joined.join(least, "group").select("bits", "component_id")
     return marked.join(named, "bits").select(
         id_col, F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def representatives(docs: DataFrame, words_per_shingle: int = 3, max_distance: int = 2,
+                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose id is the smallest of its near-duplicate group, columns unchanged.
+
+    Rows that share that id are all kept, as are rows without an id.
+    """
+    groups = near_duplicates(docs, words_per_shingle, max_distance, id_col, text_col)
+    copies = groups.where(F.col(id_col) != F.col("component_id")).select(id_col).distinct()
+    return docs.join(copies, id_col, "left_anti").select(docs.columns)

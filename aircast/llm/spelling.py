@@ -1,0 +1,110 @@
+"""Bit predictions of how words are spelled, mixed by a gated logistic model.
+
+Every byte of a word is eight binary decisions.  For each, hashed tables
+remember what followed the last one to five bytes; a mixer adds up their log
+odds with weights that depend on the bit and on how many of the contexts are
+known.  The weights are learned online, each step predicting before it learns.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+
+ORDERS = (1, 2, 3, 4, 6)
+#: Bits of a slot number; a table has 2**SLOT_BITS slots per order whatever the size of the corpus.
+SLOT_BITS = 20
+#: Ends a word; white space never occurs inside one.
+END = b"\n"
+STEP_BYTES = 200_000
+GATES = 8 * (len(ORDERS) + 1)
+#: Weight of "no opinion" in a slot's counts.
+PRIOR = 0.3
+
+
+def _decisions(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Slots (orders x bits), the bits, and the word number of every byte."""
+    data = np.frombuffer(END.join(words) + END, np.uint8).astype(np.uint64)
+    sizes = np.array([len(w) + 1 for w in words])
+    word = np.repeat(np.arange(len(words)), sizes)
+    place = np.arange(len(data)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    past, before = np.zeros(len(data), np.uint64), []
+    for back in range(1, max(ORDERS) + 1):
+        # Bytes before the start of a word are the end mark of none: zero.
+        shifted = np.concatenate([np.zeros(min(back, len(data)), np.uint64), data[:-back] if back < len(data) else data[:0]])
+        past = past | np.where(place >= back, shifted, 0) << np.uint64(8 * (back - 1))
+        if back in ORDERS:
+            before.append((past + np.uint64(back)) * np.uint64(0x9E3779B97F4A7C15))
+    shifts = np.arange(8, dtype=np.uint64)
+    node = (data[:, None] | np.uint64(256)) >> (np.uint64(8) - shifts)
+    bits = (data[:, None] >> (np.uint64(7) - shifts) & np.uint64(1)).astype(np.int8)
+    salt = node * np.uint64(0xC2B2AE3D27D4EB4F)
+    slots = np.stack([((h[:, None] ^ salt) * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(64 - SLOT_BITS)).astype(np.int32).ravel() for h in before])
+    return slots, bits.ravel(), word
+
+
+def _steps(words: list[bytes]):
+    """Runs of words of about STEP_BYTES bytes."""
+    run, size = [], 0
+    for w in words:
+        run.append(w)
+        size += len(w) + 1
+        if size >= STEP_BYTES:
+            yield run
+            run, size = [], 0
+    if run:
+        yield run
+
+
+def count(words: list[bytes], table: np.ndarray) -> None:
+    """Add the decisions of some words to a table of shape (orders, 2, slots)."""
+    for run in _steps(words):
+        slots, bits, _ = _decisions(run)
+        for k in range(len(ORDERS)):
+            both = np.bincount(slots[k] + (bits.astype(np.int32) << SLOT_BITS), minlength=2 << SLOT_BITS)
+            table[k] += both.reshape(2, -1).astype(table.dtype)
+
+
+def empty_table() -> np.ndarray:
+    return np.zeros((len(ORDERS), 2, 1 << SLOT_BITS), np.int32)
+
+
+class Speller:
+    """Spelling model from a table of counts and a sample of counted words to learn the mixing weights from."""
+
+    def __init__(self, table: np.ndarray, sample: list[bytes], rate: float = 0.02, batch: int = 64):
+        self.weights = np.full((GATES, len(ORDERS)), 0.3)
+        for at in range(0, len(sample), batch):
+            slots, bits, _ = _decisions(sample[at:at + batch])
+            inputs = []
+            for k, own in enumerate(slots):
+                # Leave out what the word itself added, so that it is as new as an unseen one.
+                zero, one = table[k, 0][own] - (bits == 0), table[k, 1][own] - (bits == 1)
+                inputs.append(np.log((np.maximum(one, 0) + PRIOR) / (np.maximum(zero, 0) + PRIOR)))
+            inputs = np.stack(inputs)
+            gate = self._gate(inputs)
+            miss = bits - 1 / (1 + np.exp(-(inputs * self.weights[gate].T).sum(0)))
+            seen = np.maximum(np.bincount(gate, minlength=GATES), 1) ** 0.5
+            for k in range(len(ORDERS)):
+                self.weights[:, k] += rate * np.bincount(gate, miss * inputs[k], GATES) / seen
+        self.odds = np.log((table[:, 1] + PRIOR) / (table[:, 0] + PRIOR)).astype(np.float32)
+        self.weights = self.weights.astype(np.float32)
+
+    @staticmethod
+    def _gate(inputs: np.ndarray) -> np.ndarray:
+        known = (inputs != 0).sum(0)
+        return np.tile(np.arange(8), len(known) // 8) * (len(ORDERS) + 1) + known
+
+    def log10(self, words: list[bytes]) -> np.ndarray:
+        """Log10 probability of each word, its end included."""
+        out = []
+        for run in _steps(words):
+            slots, bits, word = _decisions(run)
+            inputs = np.stack([self.odds[k][own] for k, own in enumerate(slots)])
+            gate = self._gate(inputs)
+            total = np.zeros(len(bits), np.float32)
+            for k in range(len(ORDERS)):
+                total += inputs[k] * self.weights[:, k][gate]
+            # log P(bit) = -log(1 + exp(-odds of that bit))
+            cost = np.logaddexp(0, np.where(bits == 1, -total, total)).reshape(-1, 8).sum(1, dtype=np.float64)
+            out.append(-np.bincount(word, cost, len(run)) / np.log(10))
+        return np.concatenate(out) if out else np.zeros(0)
