@@ -122,4 +122,5 @@ def representatives(docs: DataFrame, words_per_shingle: int = 3, max_distance: i
     """
     groups = near_duplicates(docs, words_per_shingle, max_distance, id_col, text_col)
     copies = groups.where(F.col(id_col) != F.col("component_id")).select(id_col).distinct()
-    return docs.join(copies, id_col, "left_anti").select(docs.columns)
+    # The list of copies grows with the corpus, so it is never broadcast.
+    return docs.join(copies.hint("merge"), id_col, "left_anti").select(docs.columns)
