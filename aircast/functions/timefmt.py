@@ -27,8 +27,3 @@ def month_start(d: Column) -> Column:
 def is_weekend(d: Column) -> Column:
     """1 on Saturday and Sunday, else 0 (weekday(): Monday is 0)."""
     return F.when(F.weekday(d) >= 5, 1).otherwise(0).cast("int")
-
-
-def hours_between(start: Column, end: Column) -> Column:
-    """Signed difference end - start in hours, as a double with microsecond precision."""
-    return F.timestamp_diff("MICROSECOND", start, end).cast("double") / 3.6e9

@@ -5,22 +5,25 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import Imputer, SQLTransformer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import Imputer, SQLTransformer, StringIndexer, TargetEncoder, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from aircast.schema import FEATURES, LABEL, NUMERIC_FEATURES
 
 # Internal columns the pipeline adds; dropped from scored output.
-STAGE_COLUMNS = ["_loc_key", "_loc_idx", "_features"] + [f"_imp_{c}" for c in NUMERIC_FEATURES]
+STAGE_COLUMNS = ["_loc_key", "_loc_idx", "_loc_level", "_loc_mean", "_features"] + [f"_imp_{c}" for c in NUMERIC_FEATURES]
 
 # Gradient boosting settings.  MLlib fits each tree to twice the residual of
 # the squared loss, so a step of 0.05 matches a learning rate of 0.1.
 DEFAULTS = dict(max_iter=300, step_size=0.05, max_depth=5, min_instances_per_node=20,
                 max_bins=255, seed=42)
 
+# Rows a location needs before its own mean label outweighs the overall mean.
+LEVEL_SMOOTHING = 100.0
+
 
 def location_key():
     """Zero-padded location id, so alphabetical category order is numeric order."""
@@ -34,47 +37,48 @@ def location_indexer():
                          stringOrderType="alphabetAsc", handleInvalid="keep")
 
 
-def build_pipeline(n_locations: int, max_iter: int = DEFAULTS["max_iter"],
+def location_level():
+    """A location as its mean label in training, pulled towards the overall mean; unseen ones get that mean."""
+    return TargetEncoder(inputCols=["_loc_idx"], outputCols=["_loc_level"], labelCol=LABEL, targetType="continuous",
+                         smoothing=LEVEL_SMOOTHING, handleInvalid="keep")
+
+
+def build_pipeline(max_iter: int = DEFAULTS["max_iter"],
                    step_size: float = DEFAULTS["step_size"], max_depth: int = DEFAULTS["max_depth"],
                    min_instances_per_node: int = DEFAULTS["min_instances_per_node"],
                    max_bins: int = DEFAULTS["max_bins"], seed: int = DEFAULTS["seed"],
-                   features: Sequence[str] = FEATURES,
-                   validation_col: str | None = None) -> Pipeline:
-    """Location category -> median imputer for serving gaps -> vector -> GBT regressor.
-
-    The location is an unordered category (the indexer's nominal metadata
-    reaches the trees); ``max_bins`` grows to hold every category plus the
-    unseen bucket.  Training rows have no NULLs, so the imputer only acts on
-    serving rows whose window lacked a day.
+                   features: Sequence[str] = FEATURES) -> Pipeline:
+    """Location level -> median imputer for serving gaps -> vector -> GBT regressor.
+
+    The location enters as one number, so the trees cost the same for any
+    number of locations and have a neutral value for new ones.  Training rows
+    have no NULLs, so the imputer only acts on serving rows whose window
+    lacked a day.
     """
     numeric = [c for c in features if c != "location"]
     imputer = Imputer(strategy="median", inputCols=numeric, outputCols=[f"_imp_{c}" for c in numeric])
-    assembler = VectorAssembler(inputCols=["_loc_idx"] + [f"_imp_{c}" for c in numeric],
+    assembler = VectorAssembler(inputCols=["_loc_mean"] + [f"_imp_{c}" for c in numeric],
                                 outputCol="_features", handleInvalid="keep")
     gbt = GBTRegressor(featuresCol="_features", labelCol=LABEL, predictionCol="prediction",
                        lossType="squared", maxIter=max_iter, stepSize=step_size, maxDepth=max_depth,
-                       minInstancesPerNode=min_instances_per_node,
-                       maxBins=max(max_bins, n_locations + 2), seed=seed, subsamplingRate=1.0,
+                       minInstancesPerNode=min_instances_per_node, maxBins=max_bins, seed=seed, subsamplingRate=1.0,
                        cacheNodeIds=False, checkpointInterval=10)
-    if validation_col:
-        gbt.setValidationIndicatorCol(validation_col)
-    return Pipeline(stages=[location_key(), location_indexer(), imputer, assembler, gbt])
+    # A plain number: the encoder's output still carries the categories of its input.
+    mean = SQLTransformer(statement="SELECT *, _loc_level + 0.0D AS _loc_mean FROM __THIS__")
+    return Pipeline(stages=[location_key(), location_indexer(), location_level(), mean, imputer, assembler, gbt])
 
 
 def fit_forecaster(train: DataFrame, **params) -> PipelineModel:
     """Fit on the given rows (features and ``target_aqi``).
 
-    The indexer, the imputer and the trees each read the rows; they are
+    The encoders, the imputer and the trees each read the rows; they are
     persisted (memory, then disk) for the fit, so the daily table behind them
     is computed once.  It is one row per location and day, far smaller than
     the raw feeds it comes from.
     """
-    cols = ["location", *NUMERIC_FEATURES, LABEL]
-    extra = [params["validation_col"]] if params.get("validation_col") else []
-    rows = train.select(*cols, *extra).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = train.select("location", *NUMERIC_FEATURES, LABEL).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        n_loc = rows.select("location").distinct().count()
-        return build_pipeline(n_loc, **params).fit(rows)
+        return build_pipeline(**params).fit(rows)
     finally:
         rows.unpersist()
 
@@ -102,21 +106,15 @@ def save_model(model: PipelineModel, path: str) -> None:
 
 
 def load_model(path: str) -> PipelineModel:
-    """Load a saved pipeline, with a clear error when none was saved there."""
+    """Load a saved pipeline; ``FileNotFoundError`` only when nothing was saved there.
+
+    A damaged model or a storage fault raises its own error, so that no caller
+    takes it for a missing model and replaces it.
+    """
     try:
-        return PipelineModel.load(path)
-    except Exception as exc:  # the JVM raises several kinds for a missing path
-        raise FileNotFoundError(
-            f"no saved forecaster at {path!r}; run the training job first") from exc
-
-
-def location_index(model: PipelineModel, locations: DataFrame) -> DataFrame:
-    """Category index the model gives each location id; ``seen`` marks training ones."""
-    labels = model.stages[1].labels
-    k = len(labels)
-    spark = locations.sparkSession
-    seen = spark.createDataFrame([(int(x), i) for i, x in enumerate(labels)], "location_id bigint, idx int")
-    ids = locations.select("location_id").unionByName(seen.select("location_id")).distinct()
-    return ids.join(seen, "location_id", "left").select(
-        "location_id", F.coalesce("idx", F.lit(k)).cast("int").alias("idx"),
-        F.when(F.col("idx").isNotNull(), 1).otherwise(0).cast("int").alias("seen"))
+        SparkSession.active().read.text(f"{path}/metadata")
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            raise FileNotFoundError(f"no saved forecaster at {path!r}; run the training job first") from e
+        raise
+    return PipelineModel.load(path)

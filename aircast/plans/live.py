@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -170,11 +172,23 @@ def serving_training_skew(spark: SparkSession, root: str) -> DataFrame:
         "train_mean", "serve_mean", gap.alias("std_diff"))
 
 
+def refresh_dir(spark: SparkSession, root: str, as_of) -> str:
+    """Folder of the nightly run for one ``as_of`` over the files that have landed by now."""
+    from aircast.plans.training import job_dir
+    land = Landing(spark, root)
+    names = ["locations", "air_responses", "weather_responses", "forecast_responses", "daily_archive"]
+    files = [land.table(n).select(F.lit(n).alias("name"), "_metadata.file_path", "_metadata.file_size",
+                                  "_metadata.file_modification_time") for n in names]
+    landed = reduce(DataFrame.unionAll, files).distinct().agg(F.bit_xor(F.xxhash64("*"))).first()[0] or 0
+    return job_dir(spark, root, f"nightly-{as_of}-{landed & (1 << 64) - 1:016x}")
+
+
 def nightly_refresh(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Collect settled history, merge it into the daily table, retrain, forecast live requests.
 
-    Each stage writes its output under the run's folder (one per data folder
-    and ``as_of``) and later stages read only those outputs.  A stage whose
+    Each stage writes its output under the run's folder (one per data folder,
+    ``as_of`` and set of landed files, so that new fetches and requests start
+    a new run) and later stages read only those outputs.  A stage whose
     output is complete (``_SUCCESS`` present) is not run again, so a run that
     stopped resumes at the first unfinished stage; a failing stage leaves the
     earlier outputs and writes nothing for later ones.
@@ -189,7 +203,7 @@ def nightly_refresh(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 
     as_of = as_of or DEFAULT_AS_OF
     land = Landing(spark, root)
-    work = TR.job_dir(spark, root, f"nightly-{as_of}")
+    work = refresh_dir(spark, root, as_of)
 
     def stage(name: str, build) -> DataFrame:
         path = f"{work}/{name}"

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,7 +15,7 @@ from aircast.operators import model as M
 from aircast.operators import split as SP
 from aircast.operators.metrics import r2_expr, regression_metrics
 from aircast.plans.history import combined_daily
-from aircast.plans.store import model_dir, table_dir
+from aircast.plans.store import full_path, model_dir, table_dir
 from aircast.schema import DEFAULT_AS_OF, FEATURES, LABEL
 from aircast.sources.tables import Landing
 
@@ -138,7 +137,7 @@ def persistence_band_confusion(spark: SparkSession, root: str) -> DataFrame:
 # ---- the forecaster -------------------------------------------------------
 
 def _fingerprint(root: str) -> str:
-    return hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:12]
+    return hashlib.sha1(full_path(root).encode()).hexdigest()[:12]
 
 
 def default_model_path(spark: SparkSession, root: str) -> str:
@@ -372,7 +371,7 @@ def train_with_early_stopping(spark: SparkSession, root: str, model_path: str |
         model = full if rounds == max_iter else M.fit_forecaster(fit_rows, max_iter=rounds)
         n_fit, n_val = fit_rows.count(), validation.count()
     else:
-        model = forecaster(spark, root)
+        model = M.fit_forecaster(train, max_iter=max_iter)
         rounds, n_fit, n_val = max_iter, n_train, 0
     M.save_model(model, model_path or f"{model_dir(spark)}/forecaster-early-{_fingerprint(root)}")
     scored = M.predict(model, test).withColumnRenamed(LABEL, "actual")

@@ -90,4 +90,3 @@ class Feed:
 AIR = Feed("air", AIR_VARIABLES, "fetched_at", True)
 WEATHER = Feed("weather", WEATHER_VARIABLES, "fetched_at", True)
 FORECAST = Feed("forecast", {**WEATHER_VARIABLES, **AIR_VARIABLES}, "requested_at", False)
-FEEDS = {f.name: f for f in (AIR, WEATHER, FORECAST)}

@@ -2,9 +2,8 @@
 
 A response body is parsed once with ``from_json`` against the feed's schema.
 Partial results keep well-typed fields when another field is malformed, and
-a corrupt-record column flags any parse problem; only then is
-``json_object_keys`` evaluated to tell "not a JSON object" from "no usable
-``hourly``".  The first failing check names the reject reason.
+a corrupt-record column flags any parse problem; only then is the body parsed
+again to tell "not a JSON object" from "no usable ``hourly``".  The first failing check names the reject reason.
 """
 
 from __future__ import annotations
@@ -41,7 +40,10 @@ def payload_schema(feed: Feed) -> T.StructType:
 def _reject_reason(feed: Feed, j: Column, body: Column) -> Column:
     arrays = [j["hourly"]["time"]] + [j["hourly"][v] for v in feed.variables]
     n = F.size(j["hourly"]["time"])
-    malformed = j.isNull() | (j[_CORRUPT].isNotNull() & F.json_object_keys(body).isNull())
+    # As the only element of an array, a body with text behind its object is no longer JSON.
+    alone = F.coalesce(F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1, F.lit(False))
+    strict = F.json_object_keys(body).isNotNull() & F.try_parse_json(body).isNotNull()
+    malformed = j.isNull() | ~alone | (j[_CORRUPT].isNotNull() & ~strict)
     checks = []
     if feed.has_status:
         checks.append((F.col("http_status").isNull() | (F.col("http_status") != 200), "http_status"))
@@ -66,7 +68,8 @@ def parse_responses(raw: DataFrame, feed: Feed) -> DataFrame:
     double array per canonical measure.
     """
     keep = [c for c in raw.columns if c != "body"]
-    j = F.from_json("body", payload_schema(feed), {"columnNameOfCorruptRecord": _CORRUPT})
+    j = F.from_json("body", payload_schema(feed), {
+        "columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
     # The parsed payload is the output of a one-row generator, so a filter on
     # the reason cannot be pushed below it by inlining ``from_json`` into each
     # of the checks: every body is parsed exactly once.

@@ -1,5 +1,7 @@
 """The nightly refresh resumes after a failed stage and redoes no finished stage."""
 
+import shutil
+
 import pytest
 
 from aircast.plans import live, training
@@ -8,7 +10,7 @@ from aircast.streaming.tables import path_exists
 
 def test_refresh_resumes_after_a_failed_stage(spark, small, monkeypatch):
     as_of = "2025-01-10"
-    work = training.job_dir(spark, small, f"nightly-{as_of}")
+    work = live.refresh_dir(spark, small, as_of)
     real_fit = training.fit_and_report
 
     def broken(*args, **kwargs):
@@ -32,3 +34,14 @@ def test_refresh_resumes_after_a_failed_stage(spark, small, monkeypatch):
     monkeypatch.setattr(training, "fit_and_report", broken)
     again = sorted(tuple(r) for r in live.nightly_refresh(spark, small, as_of).collect())
     assert again == rows
+
+
+def test_new_files_start_a_new_run(spark, small, tmp_path):
+    folder = str(tmp_path / "landing")
+    shutil.copytree(small, folder)
+    first = live.refresh_dir(spark, folder, "2025-01-10")
+    assert live.refresh_dir(spark, folder, "2025-01-10") == first
+    # A table that is written again, with the same rows, counts as new.
+    rows = spark.read.parquet(f"{small}/forecast_responses.parquet")
+    rows.write.mode("overwrite").parquet(f"{folder}/forecast_responses.parquet")
+    assert live.refresh_dir(spark, folder, "2025-01-10") != first

@@ -46,11 +46,18 @@ def test_reject_reasons_in_check_order(spark):
         (8, 200, air_body(["2024-01-01T00:00", "2024-13-01T01:00"], **full(t))),
         (9, 200, air_body(["2024-01-01T00:00", None], **full(t))),
         (10, None, air_body(t, **full(t))),
+        # Deliberately damaged bodies, made up: other quotes, NaN, text behind the object.
+        (11, 200, air_body(t, **full(t)).replace('"', "'")),
+        (12, 200, air_body(t, **full(t)).replace("1.0", "NaN", 1)),
+        (13, 200, air_body(t, **full(t)) + " done"),
+        (14, 200, air_body(t, **full(t)) + "}"),
+        (15, 200, air_body(t, **full(t)) + " \n"),
     ]
     got = dict(S.parse_responses(landed(spark, items), AIR).select("response_id", "reason").collect())
     assert got == {1: None, 2: "http_status", 3: "malformed_json", 4: "malformed_json",
                    5: "no_hourly", 6: "missing_array", 7: "length_mismatch", 8: "bad_time",
-                   9: "bad_time", 10: "http_status"}
+                   9: "bad_time", 10: "http_status", 11: "malformed_json", 12: "malformed_json",
+                   13: "malformed_json", 14: "malformed_json", 15: None}
 
 
 def test_hourly_rows_keep_nulls_and_positions(spark):

@@ -87,3 +87,42 @@ def test_per_location_model_error_matches_its_rows(spark, small):
         assert abs(got.loc[loc, "rmse"] - np.sqrt((err ** 2).mean())) < 1e-9
         want_skill = 1 - got.loc[loc, "mae"] / got.loc[loc, "persistence_mae"]
         assert abs(got.loc[loc, "mae_skill"] - want_skill) < 1e-12
+
+
+def test_forecaster_beats_the_mean_on_an_unseen_location(spark, data_root):
+    """Most test rows of this folder belong to a location that training never saw."""
+    from aircast.operators import model as M
+    from aircast.sources.tables import Landing
+    rows = training.split_rows(Landing(spark, f"{data_root}/sf0.01")).cache()
+    model = M.fit_forecaster(rows.where("split = 'train'"), max_iter=40, step_size=0.1)
+    metrics = training.evaluate(model, rows).first()
+    rows.unpersist()
+    assert metrics.mae < metrics.mae_mean_baseline
+
+
+def test_only_a_missing_model_counts_as_missing(spark, tmp_path):
+    import pytest
+    from aircast.operators import model as M
+    with pytest.raises(FileNotFoundError):
+        M.load_model(f"{tmp_path}/none")
+    # A model folder deliberately damaged for the test.
+    (tmp_path / "damaged" / "metadata").mkdir(parents=True)
+    (tmp_path / "damaged" / "metadata" / "part-00000").write_text("no json")
+    with pytest.raises(Exception) as error:
+        M.load_model(f"{tmp_path}/damaged")
+    assert not isinstance(error.value, FileNotFoundError)
+
+
+def test_model_paths_do_not_depend_on_the_working_folder(spark, tmp_path, monkeypatch):
+    before = training.default_model_path(spark, "s3://bucket/landing")
+    monkeypatch.chdir(tmp_path)
+    assert training.default_model_path(spark, "s3://bucket/landing/") == before
+
+
+def test_importance_is_the_same_job_over_many_buckets(spark, monkeypatch):
+    monkeypatch.setattr(IMP, "BUCKET_ROWS", 20)
+    df = spark.range(200).select(F.col("id").alias("pos"), F.rand(3).alias("x"), F.rand(4).alias("z")).withColumn("y", F.col("x"))
+    out = {r.feature: r for r in IMP.permutation_importance(
+        df.cache(), lambda d: d.withColumn("prediction", F.col("x")), ["x", "z"], "y", "pos").collect()}
+    # Shuffling the only useful feature leaves the error of two independent draws: twice the variance.
+    assert out["z"].importance_mean == 0.0 and abs(out["x"].importance_mean - 2) < 0.3
