@@ -28,10 +28,10 @@ SCALE = 24  # bits of the probability scale
 LOW = 30  # bits below the 32 that are shifted out at once
 TABLE = 18  # bits of a context's slot number
 TOP = 7  # highest confidence
-RIGHT = np.minimum(np.arange(TOP + 1) + 1, TOP).astype(np.int8)  # confidence after a hit
-WRONG = np.maximum(np.arange(TOP + 1) // 2, 1).astype(np.int8)  # and after a miss
+#: New confidence by 8 * hit + old confidence.
+TRUST = np.concatenate([np.maximum(np.arange(TOP + 1) // 2, 1), np.minimum(np.arange(TOP + 1) + 1, TOP)]).astype(np.int8)
 UNITS = 19  # bits of the sum of all frequencies
-EVERY = 8  # steps between new frequencies, once a block is under way
+EVERY = 8  # steps between new frequencies and weights, once a block is under way
 
 
 class _Model:
@@ -45,6 +45,8 @@ class _Model:
         self.sure = [np.zeros(1 << TABLE, np.int8) for _ in range(2)]
         # How often each context was right, by the confidence of both.
         self.right = np.ones((2, (TOP + 1) ** 2))
+        # Without a guess yet, confidence is 0 and the guess has no weight.
+        self.right[0, :TOP + 1] = self.right[1, ::TOP + 1] = 0
         self.seen = np.full((TOP + 1) ** 2, 4.0)
         self.one, self.two = np.zeros(lanes, np.int64), np.zeros(lanes, np.int64)
 
@@ -57,6 +59,7 @@ class _Model:
         own[np.argmax(own)] += (1 << UNITS) - own.sum()
         self.own, self.total = own, np.cumsum(own) - own
         self.id_at = np.repeat(np.arange(len(own), dtype=np.int32), own)
+        self.share = (self.right / self.seen * ((1 << SCALE) - (1 << 20))).astype(np.int64)
 
     def predict(self) -> None:
         if self.step < EVERY or self.step % EVERY == 0:
@@ -67,8 +70,7 @@ class _Model:
         self.guess = g, h = [self.next[k][self.slots[k]].astype(np.int64) for k in (0, 1)]
         self.trust = [self.sure[k][self.slots[k]] for k in (0, 1)]
         self.gate = self.trust[0].astype(np.int64) * (TOP + 1) + self.trust[1]
-        share = (self.right / self.seen * ((1 << SCALE) - (1 << 20))).astype(np.int64)
-        v, w = share[0][self.gate] * (g >= 0), share[1][self.gate] * (h >= 0)
+        v, w = self.share[0][self.gate], self.share[1][self.gate]
         # The guesses in ascending order of id, as intervals laid over the frequencies.
         self.a, self.b = np.minimum(g, h), np.maximum(g, h)
         self.wa = v + (w - v) * (g > h)
@@ -91,15 +93,15 @@ class _Model:
 
     def learn(self, ids: np.ndarray) -> None:
         hits = [g == ids for g in self.guess]
-        gates = len(self.seen)
-        self.seen += np.bincount(self.gate, minlength=gates)
-        # An id that both contexts predict counts for the longer one.
-        self.right[1] += np.bincount(self.gate, hits[1], gates)
-        self.right[0] += np.bincount(self.gate, hits[0] & ~hits[1], gates)
+        if self.step <= EVERY or self.step % 4 == 0:  # a share of the steps says enough about the weights
+            self.seen += np.bincount(self.gate, minlength=len(self.seen))
+            # An id that both contexts predict counts for the longer one.
+            self.right[1] += np.bincount(self.gate[hits[1]], minlength=len(self.seen))
+            self.right[0] += np.bincount(self.gate[hits[0] & ~hits[1]], minlength=len(self.seen))
         for slot, hit, sure, guess, following, trust in zip(self.slots, hits, self.trust, self.guess, self.next, self.sure):
             # A trusted guess survives a miss with half its confidence.
             following[slot] = ids + (guess - ids) * (sure > 1)
-            trust[slot] = RIGHT[sure] * hit + WRONG[sure] * ~hit
+            trust[slot] = TRUST[(hit.view(np.int8) << 3) + sure]
         self.fresh.append(ids)
         self.one, self.two = ids, self.one
 

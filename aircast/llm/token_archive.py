@@ -17,9 +17,11 @@ Blocks hold whole documents and are decoded independently of each other.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +35,10 @@ from aircast.llm.lexicon import Lexicon, steps
 
 #: Joins words for one call of the tokenizer; a special token splits texts before anything else.
 MARK = "<|startoftext|>"
+#: ASCII letters with or without marks behind them; an apostrophe may begin a contraction and is left alone.
+WORD_AND_MARKS = re.compile(r"([A-Za-z]+)([!#$%&*+,./:;?@^_`|~=)\]}>\"-]*)")
+#: Parts of words remembered at a time; bounds memory only.
+PARTS = 600_000
 
 
 @lru_cache(maxsize=2)
@@ -47,17 +53,29 @@ def _lexicon(path: str) -> Lexicon:
     tokenizer = Tokenizer.from_file(path)
     mark = tokenizer.token_to_id(MARK)
 
+    known: dict[str, list[int]] = {}  # letters and marks, each without the other
+
+    def learn(parts: set[str]) -> None:
+        if len(known) > PARTS:
+            known.clear()
+        new = sorted(parts.difference(known))
+        # Plain lower-case letters need no clean-up and go straight to the merges of the library's model.
+        plain = [p for p in new if p.isascii() and p.isalpha() and p.islower()]
+        known.update((p, [t.id for t in tokenizer.model.tokenize(p)]) for p in plain)
+        rest = [p for p in new if p not in known and MARK not in p]
+        groups = [rest[i:i + 500] for i in range(0, len(rest), 500)]
+        for group, found in zip(groups, tokenizer.encode_batch([MARK.join(g) + MARK for g in groups], add_special_tokens=False)):
+            flat = np.array(found.ids)
+            ends = np.flatnonzero(flat == mark)
+            known.update(zip(group, (flat[a:b].tolist() for a, b in zip(np.append(0, ends[:-1] + 1), ends))))
+        known.update((p, tokenizer.encode(p, add_special_tokens=False).ids) for p in new if p not in known)
+
     def encode_words(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        plain = [w for w in words if MARK not in w]
-        groups = [MARK.join(plain[i:i + 500]) + MARK for i in range(0, len(plain), 500)]
-        flat = np.array([i for e in tokenizer.encode_batch(groups, add_special_tokens=False) for i in e.ids], np.int64)
-        ends = np.flatnonzero(flat == mark)
-        counts, ids = np.diff(ends, prepend=-1) - 1, np.delete(flat, ends)
-        if len(plain) == len(words):
-            return ids, counts
-        own = iter(np.split(ids, np.cumsum(counts)[:-1]) if plain else [])
-        each = [np.array(tokenizer.encode(w, add_special_tokens=False).ids, np.int64) if MARK in w else next(own) for w in words]
-        return np.concatenate(each), np.array([len(x) for x in each])
+        # Letters and the marks after them are never merged, so "word," costs no more than "word".
+        halves = [(m[1].lower(), m[2]) if (m := WORD_AND_MARKS.fullmatch(w)) else (w, "") for w in words]
+        learn({h for pair in halves for h in pair})
+        each = [known[a] + known[b] if b else known[a] for a, b in halves]
+        return np.fromiter(chain.from_iterable(each), np.int64), np.array([len(x) for x in each])
 
     return Lexicon(encode_words, limit=800_000)
 
