@@ -83,11 +83,12 @@ def close_pairs(distinct: DataFrame, max_distance: int) -> DataFrame:
         least = balls.groupBy("variant").agg(F.min("bits").alias("a"), F.max("bits").alias("most"), F.count("*").alias("n")).where("n > 1")
         # Most shared variants have two owners; only the others need their members again.
         two = least.where("n = 2").select("a", F.col("most").alias("b"))
-        more = balls.join(least.where("n > 2").select("variant", "a"), "variant").where("bits > a").select("a", F.col("bits").alias("b"))
+        # Spark takes the exploded variants for as small as the fingerprints and might broadcast them: the other side is hashed.
+        more = balls.join(least.where("n > 2").select("variant", "a").hint("shuffle_hash"), "variant").where("bits > a").select("a", F.col("bits").alias("b"))
         found = two.unionAll(more)
     else:
         wide = distinct.select(F.col("bits").alias("other"), F.explode(variants(F.col("bits"), far)).alias("variant"))
-        found = balls.join(wide, "variant").select(F.least("bits", "other").alias("a"), F.greatest("bits", "other").alias("b"))
+        found = balls.join(wide.hint("merge"), "variant").select(F.least("bits", "other").alias("a"), F.greatest("bits", "other").alias("b"))
     return found.where((F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance)).distinct()
 
 
