@@ -77,7 +77,7 @@ def close_pairs(distinct: DataFrame, max_distance: int) -> DataFrame:
     """
     near, far = max_distance // 2, max_distance - max_distance // 2
     # Each value grows into many rows, so the few bytes of all values are spread over all tasks first.
-    distinct = distinct.repartition(int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions")), "bits")
+    distinct = distinct.repartition(int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     balls = distinct.select("bits", F.explode(variants(F.col("bits"), near)).alias("variant"))
     if near == far:
         least = balls.groupBy("variant").agg(F.min("bits").alias("a"), F.max("bits").alias("most"), F.count("*").alias("n")).where("n > 1")
