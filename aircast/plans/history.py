@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,12 +12,16 @@ from aircast.functions.bands import with_band
 from aircast.functions.timefmt import month_start
 from aircast.operators import latest as L
 from aircast.operators import rollup as R
-from aircast.schema import (AIR, DAILY_MEASURES, DEFAULT_AS_OF, FORECAST, HISTORY_START,
-                            HOURLY_MEASURES, SETTLE_DAYS, WEATHER)
+from aircast.plans.published import current_version, new_version, publish
+from aircast.schema import (AIR, BAND_EDGES, DAILY_MEASURES, DEFAULT_AS_OF, FORECAST, HISTORY_START,
+                            HOURLY_MEASURES, SETTLE_DAYS, WEATHER, Feed)
 from aircast.sources import responses as S
 from aircast.sources.archive import read_daily_archive as _typed_archive
+from aircast.sources.archive import read_daily_csv, write_daily_csv as _write_csv
 from aircast.sources.tables import Landing
 
+#: The feeds that the daily table is collected from.
+HISTORY = (AIR, WEATHER)
 DAILY_COLUMNS = ["location_id", "date", *DAILY_MEASURES, "city"]
 
 
@@ -41,21 +46,54 @@ def read_forecast_responses(spark: SparkSession, root: str) -> DataFrame:
     return S.live_rows(Landing(spark, root).forecast, FORECAST)
 
 
-def quarantine(land: Landing) -> DataFrame:
-    parts = [S.rejected_responses(land.responses(f), f) for f in (AIR, WEATHER, FORECAST)]
-    cols = ["feed", "response_id", "location_id", "reason", "landed"]
-    month = [month_start(F.col("start_date")), month_start(F.col("start_date")),
-             month_start(F.to_date("requested_at"))]
-    out = None
-    for p, m in zip(parts, month):
-        p = p.select(*cols, m.alias("month"))
-        out = p if out is None else out.unionByName(p)
-    return out
+def quarantine(land: Landing, feeds=(AIR, WEATHER, FORECAST)) -> DataFrame:
+    """Rejected responses of the given feeds with their reason and month."""
+    def rejected(feed: Feed) -> DataFrame:
+        day = F.col("start_date") if feed.has_status else F.to_date("requested_at")
+        return S.rejected_responses(land.responses(feed), feed).select(
+            "feed", "response_id", "location_id", "reason", "landed", month_start(day).alias("month"))
+
+    return reduce(DataFrame.unionByName, map(rejected, feeds))
 
 
 def quarantine_responses(spark: SparkSession, root: str) -> DataFrame:
-    """Every rejected response with the first reason it fails and how often it landed."""
-    return quarantine(Landing(spark, root)).drop("month")
+    """Publish every rejected response with the first reason it fails and how often it landed."""
+    return publish(quarantine(Landing(spark, root)).drop("month"), root, "quarantine")
+
+
+def fetch_counts(land: Landing, rejected: DataFrame) -> DataFrame:
+    """Valid and rejected responses of both history feeds per location.
+
+    Only ids are read here: what was not rejected is valid.
+    """
+    fetched = reduce(DataFrame.unionByName, [
+        land.responses(f).select(F.lit(f.name).alias("feed"), "location_id", "response_id") for f in HISTORY]).distinct()
+    judged = fetched.join(rejected.select("feed", "response_id", F.lit(True).alias("bad")), ["feed", "response_id"], "left")
+    bad = F.coalesce("bad", F.lit(False))
+    return judged.groupBy("location_id").agg(*[
+        F.count_if((F.col("feed") == f.name) & (bad if kind == "rejected" else ~bad)).alias(f"{f.name}_{kind}")
+        for f in HISTORY for kind in ("valid", "rejected")])
+
+
+def any_valid(counts: DataFrame) -> bool:
+    return not counts.where((F.col("air_valid") > 0) | (F.col("weather_valid") > 0)).isEmpty()
+
+
+def location_outcomes(land: Landing, counts: DataFrame, daily: DataFrame) -> DataFrame:
+    """Per registered location: whether its collection succeeded and which days it delivered."""
+    days = daily.groupBy("location_id").agg(
+        F.count(F.lit(1)).alias("days"), F.min("date").alias("first_date"), F.max("date").alias("last_date"))
+    numbers = ["air_valid", "air_rejected", "weather_valid", "weather_rejected"]
+    rows = L.registry(land.locations).join(counts, "location_id", "left").join(days, "location_id", "left").fillna(0, [*numbers, "days"])
+    done = (F.col("air_valid") > 0) & (F.col("weather_valid") > 0)
+    return rows.select("location_id", "city", F.when(done, "completed").otherwise("failed").alias("status"),
+                       *numbers, "days", "first_date", "last_date")
+
+
+def collection_report(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Whether each registered location's collection run succeeded, what was rejected and which days it delivered."""
+    land = Landing(spark, root)
+    return location_outcomes(land, fetch_counts(land, quarantine(land, HISTORY)), history(land, as_of))
 
 
 def reject_reason_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -81,13 +119,13 @@ def latest_weather(land: Landing) -> DataFrame:
 
 
 def latest_air_hours(spark: SparkSession, root: str) -> DataFrame:
-    """One current air reading per location and hour under the latest-fetch rule."""
-    return latest_air(Landing(spark, root))
+    """Publish one current air reading per location and hour under the latest-fetch rule."""
+    return publish(latest_air(Landing(spark, root)), root, "air_hours")
 
 
 def latest_weather_hours(spark: SparkSession, root: str) -> DataFrame:
-    """One current weather reading per location and hour under the latest-fetch rule."""
-    return latest_weather(Landing(spark, root))
+    """Publish one current weather reading per location and hour under the latest-fetch rule."""
+    return publish(latest_weather(Landing(spark, root)), root, "weather_hours")
 
 
 def observations(land: Landing) -> DataFrame:
@@ -134,8 +172,34 @@ def history(land: Landing, as_of=DEFAULT_AS_OF) -> DataFrame:
 
 
 def build_daily_history(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """The clean daily table of settled history: one row per location and complete day."""
-    return history(Landing(spark, root), as_of)
+    """Collect the clean daily table of settled history: one row per location and complete day.
+
+    Publishes the rejected responses, the daily table and each location's
+    outcome.  When every fetch failed, the published daily table stays as it
+    was, and the result has no rows.
+    """
+    land = Landing(spark, root)
+    rejected = publish(quarantine(land, HISTORY).drop("month"), root, "history_quarantine")
+    counts = publish(fetch_counts(land, rejected), root, "fetch_counts")
+    daily = history(land, as_of)
+    if any_valid(counts):
+        daily = publish(daily, root, "daily")
+    publish(location_outcomes(land, counts, daily), root, "collection_report")
+    return daily
+
+
+def write_daily_csv(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Publish the daily table as CSV for other tools and read it back typed.
+
+    When every fetch failed, nothing is written and the earlier table, if
+    any, is returned.
+    """
+    land = Landing(spark, root)
+    if any_valid(fetch_counts(land, quarantine(land, HISTORY))):
+        daily = history(land, as_of)
+        new_version(spark, root, "daily_csv", lambda path: _write_csv(daily, path))
+    path = current_version(spark, root, "daily_csv")
+    return read_daily_csv(spark, path) if path else history(land, as_of).limit(0)
 
 
 def merge_daily(target: DataFrame, source: DataFrame, keys=("location_id", "date")) -> DataFrame:
@@ -159,18 +223,17 @@ def combined_daily(land: Landing, as_of=DEFAULT_AS_OF) -> DataFrame:
 
 
 def upsert_daily_history(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """The archived daily table with freshly collected days merged in."""
-    return combined_daily(Landing(spark, root), as_of)
+    """Publish the archived daily table with freshly collected days merged in."""
+    return publish(combined_daily(Landing(spark, root), as_of), root, "merged_daily")
 
 
 def daily_history_as_known_at(spark: SparkSession, root: str,
                               known_at=dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)) -> DataFrame:
     """The daily table as it stood at ``known_at`` (UTC): later fetches are ignored."""
     land = Landing(spark, root)
-    cut = F.lit(int(known_at.timestamp() * 1_000_000))
 
     def upto(df):
-        return df.where(F.unix_micros("fetched_at") <= cut)
+        return df.where(F.col("fetched_at") <= F.lit(known_at))
 
     air = L.latest_readings(S.hourly_rows(upto(land.air), AIR, dedupe=False), AIR.measures)
     wea = L.latest_readings(S.hourly_rows(upto(land.weather), WEATHER, dedupe=False), WEATHER.measures)
@@ -181,6 +244,22 @@ def daily_history_as_known_at(spark: SparkSession, root: str,
 
 # ---- daily reports ---------------------------------------------------------
 
+def pollution_episodes(spark: SparkSession, root: str, threshold: float = BAND_EDGES[2]) -> DataFrame:
+    """Each location's runs of consecutive days with an AQI at or above ``threshold``.
+
+    Days below it, without an AQI or without a row end a run.
+    """
+    place = Window.partitionBy("location_id")
+    days = combined_daily(Landing(spark, root)).select("location_id", "date", "aqi", F.max("date").over(place).alias("last"))
+    # Within a run, the date and the day's number among the bad days rise together.
+    run = F.date_sub("date", F.row_number().over(place.orderBy("date")))
+    bad = days.where(F.col("aqi") >= threshold).withColumn("run", run)
+    return bad.groupBy("location_id", "run").agg(
+        F.min("date").alias("start_date"), F.max("date").alias("end_date"), F.count(F.lit(1)).alias("days"),
+        F.max("aqi").alias("peak_aqi"), F.min_by("date", F.struct(-F.col("aqi"), F.col("date"))).alias("peak_date"),
+        F.avg("aqi").alias("mean_aqi"), (F.max("date") == F.max("last")).cast("int").alias("ongoing")).drop("run")
+
+
 def attach_location(spark: SparkSession, root: str, location_ids=None) -> DataFrame:
     """Archived daily rows tagged with their registry entry, optionally for chosen ids."""
     land = Landing(spark, root)

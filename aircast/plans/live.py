@@ -11,7 +11,9 @@ from aircast.functions.bands import band_label, risk_band
 from aircast.operators import gaps as G
 from aircast.operators import model as M
 from aircast.operators import serving as SV
-from aircast.schema import DAILY_MEASURES, FORECAST, HOURLY_MEASURES
+from aircast.operators.latest import registry
+from aircast.plans.published import publish
+from aircast.schema import CONDITION_CARDS, DAILY_MEASURES, FORECAST, HOURLY_MEASURES
 from aircast.sources import responses as S
 from aircast.sources.tables import Landing
 
@@ -59,8 +61,12 @@ def last_positive(spark: SparkSession, root: str) -> DataFrame:
 
 
 def conditions(land: Landing) -> DataFrame:
-    f = filled(land)
-    return SV.current_conditions(SV.nearest_observation(f), SV.last_positive(f))
+    return conditions_of(filled(land))
+
+
+def conditions_of(series: DataFrame) -> DataFrame:
+    """Current conditions of filled live series."""
+    return SV.current_conditions(SV.nearest_observation(series), SV.last_positive(series))
 
 
 def current_conditions(spark: SparkSession, root: str) -> DataFrame:
@@ -123,20 +129,51 @@ def score_requests(model, f: DataFrame) -> DataFrame:
 def forecast_next_day(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
     """Next-day AQI forecast per live request with the saved forecaster.
 
-    Fails with a clear error, before anything is computed, when no forecaster
-    has been saved for this data folder.
+    Publishes the forecasts, the current conditions and their display cards.
+    Fails with a clear error, before anything is computed or written, when no
+    forecaster has been saved for this data folder.
     """
     from aircast.plans.training import default_model_path
     model = M.load_model(model_path or default_model_path(spark, root))
-    return forecasts(model, Landing(spark, root))
+    series = publish(filled(Landing(spark, root)), root, "live_series")
+    now = publish(conditions_of(series), root, "current_conditions")
+    publish(SV.conditions_report(now), root, "condition_cards")
+    return publish(score_requests(model, series), root, "forecasts")
 
 
+def location_report(spark: SparkSession, root: str, location_ids=None, model_path: str | None = None) -> DataFrame:
+    """Publish each location's latest request with its forecast and current conditions as shown to readers.
+
+    ``location_ids`` names the locations to report, by default all registered
+    ones.  Rejected responses are published with their reasons.
+    """
+    from aircast.plans.history import quarantine_responses
+    from aircast.plans.training import default_model_path
+    model = M.load_model(model_path or default_model_path(spark, root))
+    land = Landing(spark, root)
+    quarantine_responses(spark, root)
+    places = registry(land.locations)
+    if location_ids is not None:
+        places = places.where(F.col("location_id").isin([int(i) for i in location_ids]))
+    latest = F.max(F.struct("requested_at", "response_id")).alias("_r")
+    requests = S.valid_responses(land.forecast, FORECAST).groupBy("location_id").agg(latest).join(places, "location_id").select(
+        "location_id", "city", "_r.response_id", "_r.requested_at")
+    rows = G.fill_gaps(live(land).join(requests.select("response_id"), "response_id", "left_semi"), SERIES, "pos", HOURLY_MEASURES)
+    series = publish(rows, root, "reported_series")
+    texts = conditions_of(series).select("response_id", *[SV.one_decimal(F.col(m)).alias(m) for m, _, _ in CONDITION_CARDS])
+    scored = score_requests(model, series).select(
+        "response_id", "target_date", "prediction", F.col("display").alias("forecast"), "label")
+    report = requests.join(scored, "response_id").join(texts, "response_id")
+    return publish(report.select(*requests.columns[:2], "response_id", "requested_at", *scored.columns[1:], *texts.columns[1:]),
+                   root, "location_report")
+
 
 def realized_forecast_error(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
     """Each live forecast against the daily AQI later collected for its place and target day."""
     from aircast.plans.history import combined_daily
+    from aircast.plans.training import default_model_path
     land = Landing(spark, root)
-    f = forecast_next_day(spark, root, model_path)
+    f = forecasts(M.load_model(model_path or default_model_path(spark, root)), land)
     actual = combined_daily(land).select("location_id", F.col("date").alias("target_date"),
                                          F.col("aqi").alias("actual"))
     p, a = F.col("prediction"), F.col("actual")

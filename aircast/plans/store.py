@@ -8,6 +8,7 @@ temporary folder.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 
@@ -33,6 +34,11 @@ def full_path(folder: str) -> str:
     return folder.rstrip("/") if re.match(r"[A-Za-z][A-Za-z0-9+.-]*:/", folder) else os.path.abspath(folder)
 
 
+def fingerprint(folder: str) -> str:
+    """Short name of a data folder, for what is kept about it."""
+    return hashlib.sha1(full_path(folder).encode()).hexdigest()[:12]
+
+
 def model_dir(spark: SparkSession) -> str:
     return f"{work_root(spark)}/models"
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,7 +13,8 @@ from aircast.operators import model as M
 from aircast.operators import split as SP
 from aircast.operators.metrics import r2_expr, regression_metrics
 from aircast.plans.history import combined_daily
-from aircast.plans.store import full_path, model_dir, table_dir
+from aircast.plans.published import publish
+from aircast.plans.store import fingerprint, model_dir, table_dir
 from aircast.schema import DEFAULT_AS_OF, FEATURES, LABEL
 from aircast.sources.tables import Landing
 
@@ -136,13 +135,9 @@ def persistence_band_confusion(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- the forecaster -------------------------------------------------------
 
-def _fingerprint(root: str) -> str:
-    return hashlib.sha1(full_path(root).encode()).hexdigest()[:12]
-
-
 def default_model_path(spark: SparkSession, root: str) -> str:
     """Where the training job saves the forecaster fitted on a data folder."""
-    return f"{model_dir(spark)}/forecaster-{_fingerprint(root)}"
+    return f"{model_dir(spark)}/forecaster-{fingerprint(root)}"
 
 
 def fit_on_train(land: Landing, max_iter: int = M.DEFAULTS["max_iter"]):
@@ -254,7 +249,7 @@ def evaluate(model, rows: DataFrame) -> DataFrame:
 
 def job_dir(spark: SparkSession, root: str, name: str) -> str:
     """Output folder of one job over one data folder, under the shared work root."""
-    return f"{table_dir(spark)}/{name}-{_fingerprint(root)}"
+    return f"{table_dir(spark)}/{name}-{fingerprint(root)}"
 
 
 def materialise(df: DataFrame, path: str) -> DataFrame:
@@ -373,7 +368,7 @@ def train_with_early_stopping(spark: SparkSession, root: str, model_path: str |
     else:
         model = M.fit_forecaster(train, max_iter=max_iter)
         rounds, n_fit, n_val = max_iter, n_train, 0
-    M.save_model(model, model_path or f"{model_dir(spark)}/forecaster-early-{_fingerprint(root)}")
+    M.save_model(model, model_path or f"{model_dir(spark)}/forecaster-early-{fingerprint(root)}")
     scored = M.predict(model, test).withColumnRenamed(LABEL, "actual")
     m = regression_metrics(scored, "actual", "prediction")
     return m.select(F.lit(n_train).cast("bigint").alias("n_train"), F.lit(n_fit).cast("bigint").alias("n_fit"),
@@ -384,16 +379,16 @@ def train_with_early_stopping(spark: SparkSession, root: str, model_path: str |
 # ---- scoring the whole history ---------------------------------------------------
 
 def backfill_forecasts(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
-    """The saved forecaster scored on every complete daily row, last days included."""
+    """Publish the saved forecaster's forecast for every complete daily row, last days included."""
     model = M.load_model(model_path or default_model_path(spark, root))
     land = Landing(spark, root)
     rows = FT.training_table(combined_daily(land), require_label=False)
     split = split_rows(land).select("location", "date", "split")
     scored = M.predict(model, rows).join(split, ["location", "date"], "left")
     band = risk_band(F.col("prediction"))
-    return scored.select("location", "date", F.date_add("date", 1).alias("forecast_date"), "prediction",
-                         band.alias("band"), band_label(band).alias("label"),
-                         F.coalesce("split", F.lit("none")).alias("split"))
+    return publish(scored.select("location", "date", F.date_add("date", 1).alias("forecast_date"), "prediction",
+                                 band.alias("band"), band_label(band).alias("label"),
+                                 F.coalesce("split", F.lit("none")).alias("split")), root, "past_forecasts")
 
 
 # ---- walk-forward backtest -------------------------------------------------------

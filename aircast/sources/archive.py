@@ -29,19 +29,18 @@ DAILY_CSV_SCHEMA = ("location_id BIGINT, date DATE, temp DOUBLE, humidity DOUBLE
                     "aqi DOUBLE, city STRING")
 
 
-def write_daily_csv(daily: DataFrame, path: str) -> bool:
-    """Overwrite the daily table at ``path`` as CSV with a header.
+#: Texts keep their spaces, quotation marks, backslashes and line breaks.
+CSV_OPTIONS = {"header": True, "escape": '"', "lineSep": "\n", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+#: Stands for an empty text while reading, which would otherwise turn into NULL.
+EMPTY = "\0"
 
-    Nothing is written when ``daily`` has no rows, so a run in which every
-    fetch was rejected leaves the previous table in place.  Returns whether
-    the table was written.
-    """
-    if daily.isEmpty():
-        return False
-    daily.write.mode("overwrite").option("header", True).csv(path)
-    return True
+
+def write_daily_csv(daily: DataFrame, path: str) -> None:
+    """Write a daily table to the new folder ``path`` as CSV; every file starts with the column names."""
+    daily.write.options(**CSV_OPTIONS).csv(path)
 
 
 def read_daily_csv(spark, path: str) -> DataFrame:
     """Read a daily table written by ``write_daily_csv`` with its declared types."""
-    return spark.read.schema(DAILY_CSV_SCHEMA).option("header", True).csv(path)
+    rows = spark.read.schema(DAILY_CSV_SCHEMA).options(**CSV_OPTIONS, multiLine=True, emptyValue=EMPTY).csv(path)
+    return rows.withColumn("city", F.when(F.col("city") != EMPTY, F.col("city")).when(F.col("city") == EMPTY, ""))

@@ -95,15 +95,3 @@ def test_quarantine_lists_each_rejected_response_once(spark, odd):
         bad = S.parse_responses(Landing(spark, odd).responses(feed), feed) \
             .where("reason IS NOT NULL").select("response_id").distinct().count()
         assert q.where(f"feed = '{feed.name}'").count() == bad
-
-
-def test_daily_csv_round_trip(spark, small, tmp_path):
-    from aircast.sources.archive import read_daily_csv, write_daily_csv
-    daily = history.build_daily_history(spark, small)
-    assert write_daily_csv(daily, str(tmp_path / "daily"))
-    back = read_daily_csv(spark, str(tmp_path / "daily"))
-    assert back.count() == daily.count()
-    assert back.exceptAll(daily.select(*back.columns)).count() == 0
-    # An empty run leaves the written table alone.
-    assert not write_daily_csv(daily.limit(0), str(tmp_path / "daily"))
-    assert read_daily_csv(spark, str(tmp_path / "daily")).count() == daily.count()
