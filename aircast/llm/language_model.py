@@ -5,12 +5,15 @@ every word of the training documents and holds back a share of the probability
 for new words, which is dealt out by how they are spelled
 (:mod:`aircast.llm.spelling`).  So far a word's probability does not depend on
 the words around it, and each distinct word is scored once for the whole corpus.
-While a text is read, its own earlier words are then mixed in, with a weight
+Then come the words before it: hashed contexts of one and two words are counted
+over all training texts (:mod:`aircast.llm.tallies`).  How far to trust them is
+learned while a text is read, from how well each degree of trust predicted the
+text so far.  The text's own earlier words are mixed in as well, with a weight
 that grows from word to word.
 
 Documents are first written as chunks: the distinct words of a few thousand
 documents and the documents as numbers into that list.  Only the distinct words
-are shuffled, to be counted, scored and sent back to their chunk.
+and contexts are shuffled, to be counted, scored and sent back to their chunk.
 """
 
 from __future__ import annotations
@@ -24,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aircast.llm import spelling
+from aircast.llm import spelling, tallies
 from aircast.llm.storage import staged
 
 #: Training words that the mixing weights are learned from, at most; the counts cover all words.
@@ -32,6 +35,8 @@ SAMPLE = 30_000
 FOLDS, HELD_OUT = 5, 1
 #: Words that a text must have before they weigh as much as the rest of the corpus.
 OWN_WORDS = 1000
+#: Times that a context of one and of two words must have been seen to weigh as much as the shorter one.
+TRUST = ((30, 3), (200, 10), (1000, 50), (10000, 1000))
 
 
 def chunked(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -95,18 +100,97 @@ def spelling_counts(words: DataFrame) -> np.ndarray:
     return table.reshape(len(spelling.ORDERS), 2, -1)
 
 
-def adapted(codes: np.ndarray, score: np.ndarray) -> float:
-    """Log10 probability of one text's words and end, given that of each word alone; word 0 is the end."""
+def word_hashes(words: list[bytes]) -> np.ndarray:
+    import xxhash
+
+    return np.fromiter((xxhash.xxh3_64_intdigest(w) for w in words), np.uint64, len(words))
+
+
+def with_ends(codes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The words of all texts, each text followed by its end, word 0."""
+    stream = np.zeros(len(codes) + len(sizes), np.int64)
+    inside = np.ones(len(stream), bool)
+    inside[np.cumsum(sizes + 1) - 1] = False
+    stream[inside] = codes
+    return stream
+
+
+def context_keys(codes: np.ndarray, sizes: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Keys of each word, ends included, with the one word and with the two words before it; an end stands before every text."""
+    own = hashes[with_ends(codes, sizes)]
+    before = np.concatenate([hashes[:1], own[:-1]])
+    second = np.concatenate([hashes[:1], before[:-1]])
+    second[np.cumsum(sizes + 1) - sizes - 1] = hashes[0]
+    mix, shift = np.uint64(0x9E3779B97F4A7C15), np.uint64(64 - tallies.KEY_BITS)
+    pair = (own ^ before * mix ^ before >> np.uint64(29)) * np.uint64(0xD6E8FEB86659FD93)
+    pair ^= pair >> np.uint64(32)
+    triple = (pair + second * np.uint64(0xC2B2AE3D27D4EB4F) ^ second >> np.uint64(31)) * mix
+    triple ^= triple >> np.uint64(32)
+    return np.concatenate([pair * mix >> shift, triple * np.uint64(0xD6E8FEB86659FD93) >> shift]).astype(np.int64)
+
+
+def context_counts(chunks: DataFrame, parts: int) -> DataFrame:
+    """``owner`` (a chunk), ``part`` and ``sums``: how often training texts have each context of the chunk."""
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                sizes = np.array(row["sizes"], np.int64)
+                keys = context_keys(np.frombuffer(row["codes"], "<i4"), sizes, word_hashes(row["words"]))
+                train = np.tile(np.repeat(~np.array(row["held_out"]), sizes + 1), 2)
+                order = np.argsort(keys)
+                keys = keys[order]
+                first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+                yield tallies.asked(row["chunk"], keys[first], np.add.reduceat(train[order].astype(np.int64), first), parts)
+
+    return tallies.answered(chunks.select("chunk", "sizes", "codes", "held_out", "words").mapInArrow(ask, tallies.ASKED))
+
+
+def _times(values: np.ndarray) -> np.ndarray:
+    """How often each value occurs."""
+    _, place, n = np.unique(values, return_inverse=True, return_counts=True)
+    return n[place]
+
+
+def in_context(alone: np.ndarray, word: np.ndarray, pair: np.ndarray, triple: np.ndarray) -> np.ndarray:
+    """Log10 probabilities of a text's words in order, its end included, given those without context.
+
+    ``word`` counts each word in training, with the end first; ``pair`` and
+    ``triple`` count it with the one and two words before it.  Every degree of
+    trust in these counts is a model of its own, and so is trust in none; each
+    weighs as much as the probability it gave to the text so far.
+    """
+    seen_pair = word[:-1]
+    seen_triple = np.concatenate([word[:1], pair[:-1]])
+    known = np.flatnonzero(pair)
+    p = 10 ** alone[known]
+    gain = np.zeros((len(TRUST) + 1, len(alone)))
+    for k, (one, two) in enumerate(TRUST, 1):
+        more = np.full(len(alone), float(one))
+        more[known] += pair[known] / p
+        more *= two / (seen_pair + one)
+        more[known] += triple[known] / p
+        gain[k] = np.log(more / (seen_triple + two))
+    so_far = np.cumsum(gain, axis=1)
+    most = so_far.max(0)
+    total = most + np.log(np.exp(so_far - most).mean(0))
+    return alone + np.diff(total, prepend=0) / np.log(10)
+
+
+def adapted(codes: np.ndarray, score: np.ndarray, counts: tuple[np.ndarray, np.ndarray, np.ndarray] | None = None) -> float:
+    """Log10 probability of one text's words and end, given that of each word alone and the counts of its contexts; word 0 is the end."""
     order = np.argsort(codes, kind="stable")
     own = codes[order]
     first = np.flatnonzero(np.concatenate([[True], own[1:] != own[:-1]])) if len(own) else order
     earlier = np.empty(len(codes), np.int64)  # times that each word occurred before
     earlier[order] = np.arange(len(own)) - np.repeat(first, np.diff(np.append(first, len(own))))
-    alone = score[codes]
+    alone = np.append(score[codes], score[0])
+    if counts:
+        alone = in_context(alone, *counts)
     again = np.flatnonzero(earlier)
     alone[again] = np.log10(earlier[again] / OWN_WORDS + 10 ** alone[again])
     # Each probability is shared between OWN_WORDS words' worth of corpus and the words read so far.
-    return float(alone.sum() + score[0] - np.log10(1 + np.arange(len(codes) + 1) / OWN_WORDS).sum())
+    return float(alone.sum() - np.log10(1 + np.arange(len(codes) + 1) / OWN_WORDS).sum())
 
 
 def scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -116,7 +200,8 @@ def scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> D
     out; the model learns from the others.  ``n_tokens`` counts the words and
     the end, ``n_known`` those that occur in training, of which there are
     ``train_tokens``.  ``base_score`` uses smoothed word frequencies,
-    ``score`` the model, and ``bits_per_byte`` is the model's cost by the
+    ``score`` the model, which leaves a training text out of the counts of its
+    own contexts, and ``bits_per_byte`` is the model's cost by the
     bytes of the words with one separator each.  A null text is an end alone;
     repeated rows count and are scored each; an empty table gives an empty
     result.
@@ -143,9 +228,14 @@ def scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> D
 
     scored = counts.mapInArrow(score, "word binary, c long, score double")
     back = listed.select("chunk", "place", "word").join(scored, "word").select(
-        F.col("chunk").alias("of"), "place", "c", "score", F.length("word").alias("bytes"))
+        F.col("chunk").alias("of"), "place", "c", "score", F.length("word").alias("bytes"), F.lit(None).cast("binary").alias("sums"))
+    tokens = chunks.agg(F.sum(F.length("codes") / 4 + F.size("sizes"))).first()[0] or 0
+    contexts = context_counts(chunks, tallies.ranges(docs, int(2 * tokens))).select(
+        F.col("owner").alias("of"), F.col("part").alias("place"), F.lit(None).cast("long").alias("c"), F.lit(None).cast("double").alias("score"),
+        F.lit(None).cast("int").alias("bytes"), "sums")
 
-    def add_up(chunk: pa.Table, words: pa.Table) -> pa.Table:
+    def add_up(chunk: pa.Table, found: pa.Table) -> pa.Table:
+        words, near = found.filter(found["sums"].is_null()), found.filter(found["sums"].is_valid())
         order = np.empty(len(words), np.int64)
         order[words["place"].to_numpy()] = np.arange(len(words))
         c, score, size = (words[name].to_numpy()[order] for name in ("c", "score", "bytes"))
@@ -159,13 +249,25 @@ def scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> D
             own = values[codes]
             return np.array([own[e - k:e].sum() for e, k in zip(ends, sizes)]) + values[0] if len(sizes) else np.zeros(0)
 
-        total = np.array([adapted(codes[e - k:e], score) for e, k in zip(ends, sizes)])
+        keys = context_keys(codes, sizes, word_hashes(chunk["words"][0].as_py()))
+        place = np.unique(keys, return_inverse=True)[1]
+        pairs, triples = tallies.joined(near["place"].to_pylist(), near["sums"].to_pylist())[0][place].reshape(2, -1)
+        pair_codes, triple_codes = place.reshape(2, -1)
+        total = np.empty(len(sizes))
+        for k, (end, size_, held) in enumerate(zip(ends, sizes, row["held_out"].to_pylist())):
+            own, at = codes[end - size_:end], slice(end - size_ + k, end + k + 1)
+            text = np.concatenate([[0], own, [0]])
+            counts = c[text], pairs[at], triples[at]
+            if not held:
+                times = np.append(_times(text[:-1]), 1)
+                counts = tuple(a - b for a, b in zip(counts, (times, _times(pair_codes[at]), _times(triple_codes[at]))))
+            total[k] = adapted(own, score, counts)
         return pa.table({
             "id": row["ids"], "held_out": row["held_out"], "n_tokens": sizes + 1, "n_known": totals((c > 0).astype(np.int64)),
             "train_tokens": np.full(len(sizes), n), "base_score": totals(base), "score": total,
             "bits_per_byte": -total * np.log2(10) / (totals(size) + sizes + 1)})
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return chunks.select("chunk", "ids", "held_out", "sizes", "codes").groupBy("chunk").cogroup(back.groupBy("of")).applyInArrow(
+    return chunks.select("chunk", "ids", "held_out", "sizes", "codes", "words").groupBy("chunk").cogroup(back.unionAll(contexts).groupBy("of")).applyInArrow(
         add_up, f"id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double, "
                 "bits_per_byte double").withColumnRenamed("id", id_col)

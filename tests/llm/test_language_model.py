@@ -5,7 +5,7 @@ from collections import Counter
 
 import numpy as np
 
-from aircast.llm import language_model, spelling
+from aircast.llm import language_model, spelling, tallies
 from tests.llm.conftest import ODD_TEXTS
 
 
@@ -57,3 +57,54 @@ def test_adapting_to_a_text_keeps_a_distribution():
         text = language_model.adapted(np.array(history, np.int64), score) - math.log10(end)
         following = [language_model.adapted(np.array([*history, w]), score) - math.log10(0.1 * own / (own + at + 1)) - text for w in (1, 2, 3)]
         assert math.isclose(sum(10 ** x for x in following) + end, 1, rel_tol=1e-9)
+
+
+def test_word_order_counts(docs):
+    """A text in its usual order is likelier than the same words shuffled, also when its words are all equally common."""
+    rng = random.Random(5)
+    follows = {f"w{k}": [f"w{(3 * k + j) % 40}" for j in (1, 2)] for k in range(40)}
+
+    def text():
+        words = [f"w{rng.randrange(40)}"]
+        while len(words) < 60:
+            words.append(rng.choice(follows[words[-1]]))
+        return words
+
+    # Made-up sentences in which every word has two possible followers.
+    held = [i for i in range(2000) if zlib.crc32(str(i).encode()) % 5 == 1]
+    train = [i for i in range(2000) if i not in set(held)]
+    fluent = text()
+    shuffled = rng.sample(fluent, len(fluent))
+    rows = [(i, " ".join(text())) for i in train[:200]] + [(held[0], " ".join(fluent)), (held[1], " ".join(shuffled))]
+    got = {r.doc_id: r for r in language_model.scores(docs(rows)).collect()}
+    assert math.isclose(got[held[0]].base_score, got[held[1]].base_score, rel_tol=1e-9)
+    assert got[held[0]].score > got[held[1]].score + 30
+    # Training texts are judged as if they were new.
+    mean = sum(got[i].score for i in train[:200]) / 200
+    assert abs(mean - got[held[0]].score) < 10
+
+
+def test_contexts_keep_a_distribution():
+    """After two words, the probabilities of all next words and of the end add up to one."""
+    score = np.log10(np.array([0.1, 0.5, 0.3, 0.1]))
+    # Followers of the last word, seen 50 times, and of the last two, seen 10 times.
+    pair, triple = [5, 25, 15, 5], [1, 6, 0, 3]
+    total = 0
+    for w in range(4):
+        counts = np.array([20, 60, 50, 7]), np.array([8, 10, pair[w]]), np.array([8, 4, triple[w]])
+        total += 10 ** language_model.in_context(score[[1, 2, w]], *counts)[-1]
+    assert math.isclose(total, 1, rel_tol=1e-9)
+
+
+def test_tallies_equal_plain_sums(spark):
+    rng = np.random.default_rng(1)
+    keys = [np.unique(rng.integers(0, 1 << tallies.KEY_BITS, 300) >> 40 << 40 | rng.integers(0, 9, 300)) for _ in range(4)]
+    counts = [rng.integers(0, 5, len(k)) for k in keys]
+    asks = [r for i, (k, c) in enumerate(zip(keys, counts)) for r in tallies.asked(i, k, c, 7).to_pylist()]
+    got = tallies.answered(spark.createDataFrame(asks, tallies.ASKED), (8, 1, 0)).collect()
+    every, of = np.concatenate(keys), np.concatenate(counts)
+    for i, own in enumerate(keys):
+        mine = [r for r in got if r.owner == i]
+        sums = tallies.joined([r.part for r in mine], [bytes(r.sums) for r in mine], 3)
+        for k, bits in enumerate((8, 1, 0)):
+            assert sums[k].tolist() == [of[every >> bits == key >> bits].sum() for key in own]
