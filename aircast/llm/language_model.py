@@ -30,8 +30,6 @@ from pyspark.sql import functions as F
 from aircast.llm import spelling, tallies
 from aircast.llm.storage import staged
 
-#: Training words that the mixing weights are learned from, at most; the counts cover all words.
-SAMPLE = 30_000
 FOLDS, HELD_OUT = 5, 1
 #: Words that a text must have before they weigh as much as the rest of the corpus.
 OWN_WORDS = 1000
@@ -72,34 +70,6 @@ def chunked(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
                                        "words array<binary>, seen array<long>"), "word-chunks")
 
 
-def spelling_counts(words: DataFrame) -> np.ndarray:
-    """Sum of the spelling tables that each task makes of its share of ``word``; its size is fixed."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, some = spelling.empty_table(), False
-        for batch in batches:
-            spelling.count(batch.column("word").to_pylist(), table)
-            some = some or len(batch) > 0
-        if some:
-            for k, order in enumerate(table.reshape(len(spelling.ORDERS) * 2, -1)):
-                yield pa.RecordBatch.from_arrays([pa.array([k]), pa.array([zlib.compress(order.tobytes(), 1)], pa.binary())], ["part", "counts"])
-
-    def add(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: dict[int, np.ndarray] = {}
-        for batch in parts:
-            for k, counts in zip(batch.column("part").to_pylist(), batch.column("counts")):
-                own = np.frombuffer(zlib.decompress(counts.as_py()), np.int32)
-                totals[k] = totals[k] + own if k in totals else own
-        for k, total in totals.items():
-            yield pa.RecordBatch.from_arrays([pa.array([k]), pa.array([zlib.compress(total.tobytes(), 1)], pa.binary())], ["part", "counts"])
-
-    schema = "part long, counts binary"
-    table = spelling.empty_table().reshape(len(spelling.ORDERS) * 2, -1)
-    for row in words.mapInArrow(run, schema).repartition("part").mapInArrow(add, schema).toLocalIterator():
-        table[row.part] = np.frombuffer(zlib.decompress(row.counts), np.int32)
-    return table.reshape(len(spelling.ORDERS), 2, -1)
-
-
 def word_hashes(words: list[bytes]) -> np.ndarray:
     import xxhash
 
@@ -213,12 +183,10 @@ def scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> D
     known = counts.where("c > 0")
     n, v, once, twice = (x or 0 for x in known.agg(F.sum("c"), F.count("*"), F.count_if(F.col("c") == 1), F.count_if(F.col("c") == 2)).first())
     held_back = (once + 0.5) / (once + 2 * twice + 1)  # taken off every count for new words
-    sample = known.orderBy(F.xxhash64("word")).limit(SAMPLE).select("word").toArrow()["word"].to_pylist()
-    speller = docs.sparkSession.sparkContext.broadcast(spelling.Speller(spelling_counts(known), [bytes(w) for w in sample]))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            new = speller.value.log10(batch.column("word").to_pylist())
+            new = batch.column("spelled").to_numpy(zero_copy_only=False)
             c = batch.column("c").to_numpy(zero_copy_only=False)
             if n:
                 with np.errstate(divide="ignore"):
@@ -226,7 +194,7 @@ def scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> D
                 new = np.logaddexp(seen, new * np.log(10) + np.log(held_back * v / n)) / np.log(10)
             yield pa.RecordBatch.from_arrays([batch.column("word"), batch.column("c"), pa.array(new)], ["word", "c", "score"])
 
-    scored = counts.mapInArrow(score, "word binary, c long, score double")
+    scored = spelling.scored(counts).mapInArrow(score, "word binary, c long, score double")
     back = listed.select("chunk", "place", "word").join(scored, "word").select(
         F.col("chunk").alias("of"), "place", "c", "score", F.length("word").alias("bytes"), F.lit(None).cast("binary").alias("sums"))
     tokens = chunks.agg(F.sum(F.length("codes") / 4 + F.size("sizes"))).first()[0] or 0

@@ -1,110 +1,165 @@
 """Bit predictions of how words are spelled, mixed by a gated logistic model.
 
-Every byte of a word is eight binary decisions.  For each, hashed tables
-remember what followed the last one to five bytes; a mixer adds up their log
-odds with weights that depend on the bit and on how many of the contexts are
-known.  The weights are learned online, each step predicting before it learns.
+Every byte of a word is eight binary decisions.  For each, the counts of what
+followed the last one to six bytes in all training words are looked up; a mixer
+adds up their log odds with weights that depend on the bit and on how many of
+the contexts are known.  The counts are a distributed table that grows with the
+words (:mod:`aircast.llm.tallies`).  The weights are learned online over all
+training words, each step predicting before it learns, by every task on its own
+lists of words, and then averaged.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from aircast.llm import tallies
+from aircast.llm.storage import staged
 
 ORDERS = (1, 2, 3, 4, 6)
-#: Bits of a slot number; a table has 2**SLOT_BITS slots per order whatever the size of the corpus.
-SLOT_BITS = 20
 #: Ends a word; white space never occurs inside one.
 END = b"\n"
 STEP_BYTES = 200_000
+#: Bytes that the mixer predicts before it learns from them, about.
+LEARN_BYTES = 600
+#: Words that are looked up together.
+LIST_WORDS = 50_000
 GATES = 8 * (len(ORDERS) + 1)
-#: Weight of "no opinion" in a slot's counts.
+#: Weight of "no opinion" in a context's counts.
 PRIOR = 0.3
+#: Low bits left out of a key, from the context alone to the whole next byte.
+PREFIXES = tuple(range(8, -1, -1))
 
 
-def _decisions(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Slots (orders x bits), the bits, and the word number of every byte."""
+def context_keys(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Keys (orders x bytes) of every byte after its contexts, the byte itself in the low bits, and the word number of every byte."""
     data = np.frombuffer(END.join(words) + END, np.uint8).astype(np.uint64)
     sizes = np.array([len(w) + 1 for w in words])
     word = np.repeat(np.arange(len(words)), sizes)
     place = np.arange(len(data)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    past, before = np.zeros(len(data), np.uint64), []
+    past, keys = np.zeros(len(data), np.uint64), []
     for back in range(1, max(ORDERS) + 1):
         # Bytes before the start of a word are the end mark of none: zero.
         shifted = np.concatenate([np.zeros(min(back, len(data)), np.uint64), data[:-back] if back < len(data) else data[:0]])
         past = past | np.where(place >= back, shifted, 0) << np.uint64(8 * (back - 1))
         if back in ORDERS:
-            before.append((past + np.uint64(back)) * np.uint64(0x9E3779B97F4A7C15))
-    shifts = np.arange(8, dtype=np.uint64)
-    node = (data[:, None] | np.uint64(256)) >> (np.uint64(8) - shifts)
-    bits = (data[:, None] >> (np.uint64(7) - shifts) & np.uint64(1)).astype(np.int8)
-    salt = node * np.uint64(0xC2B2AE3D27D4EB4F)
-    slots = np.stack([((h[:, None] ^ salt) * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(64 - SLOT_BITS)).astype(np.int32).ravel() for h in before])
-    return slots, bits.ravel(), word
-
-
-def _steps(words: list[bytes]):
-    """Runs of words of about STEP_BYTES bytes."""
-    run, size = [], 0
-    for w in words:
-        run.append(w)
-        size += len(w) + 1
-        if size >= STEP_BYTES:
-            yield run
-            run, size = [], 0
-    if run:
-        yield run
-
-
-def count(words: list[bytes], table: np.ndarray) -> None:
-    """Add the decisions of some words to a table of shape (orders, 2, slots)."""
-    for run in _steps(words):
-        slots, bits, _ = _decisions(run)
-        for k in range(len(ORDERS)):
-            both = np.bincount(slots[k] + (bits.astype(np.int32) << SLOT_BITS), minlength=2 << SLOT_BITS)
-            table[k] += both.reshape(2, -1).astype(table.dtype)
-
-
-def empty_table() -> np.ndarray:
-    return np.zeros((len(ORDERS), 2, 1 << SLOT_BITS), np.int32)
-
-
-class Speller:
-    """Spelling model from a table of counts and a sample of counted words to learn the mixing weights from."""
-
-    def __init__(self, table: np.ndarray, sample: list[bytes], rate: float = 0.02, batch: int = 64):
-        self.weights = np.full((GATES, len(ORDERS)), 0.3)
-        for at in range(0, len(sample), batch):
-            slots, bits, _ = _decisions(sample[at:at + batch])
-            inputs = []
-            for k, own in enumerate(slots):
-                # Leave out what the word itself added, so that it is as new as an unseen one.
-                zero, one = table[k, 0][own] - (bits == 0), table[k, 1][own] - (bits == 1)
-                inputs.append(np.log((np.maximum(one, 0) + PRIOR) / (np.maximum(zero, 0) + PRIOR)))
-            inputs = np.stack(inputs)
-            gate = self._gate(inputs)
-            miss = bits - 1 / (1 + np.exp(-(inputs * self.weights[gate].T).sum(0)))
-            seen = np.maximum(np.bincount(gate, minlength=GATES), 1) ** 0.5
-            for k in range(len(ORDERS)):
-                self.weights[:, k] += rate * np.bincount(gate, miss * inputs[k], GATES) / seen
-        self.odds = np.log((table[:, 1] + PRIOR) / (table[:, 0] + PRIOR)).astype(np.float32)
-        self.weights = self.weights.astype(np.float32)
-
-    @staticmethod
-    def _gate(inputs: np.ndarray) -> np.ndarray:
-        known = (inputs != 0).sum(0)
-        return np.tile(np.arange(8), len(known) // 8) * (len(ORDERS) + 1) + known
-
-    def log10(self, words: list[bytes]) -> np.ndarray:
-        """Log10 probability of each word, its end included."""
-        out = []
-        for run in _steps(words):
-            slots, bits, word = _decisions(run)
-            inputs = np.stack([self.odds[k][own] for k, own in enumerate(slots)])
-            gate = self._gate(inputs)
-            total = np.zeros(len(bits), np.float32)
-            for k in range(len(ORDERS)):
-                total += inputs[k] * self.weights[:, k][gate]
-            # log P(bit) = -log(1 + exp(-odds of that bit))
-            cost = np.logaddexp(0, np.where(bits == 1, -total, total)).reshape(-1, 8).sum(1, dtype=np.float64)
-            out.append(-np.bincount(word, cost, len(run)) / np.log(10))
-        return np.concatenate(out) if out else np.zeros(0)
+            mixed = (past + (np.uint64(back) << np.uint64(56))) * np.uint64(0x9E3779B97F4A7C15)
+            mixed = (mixed ^ mixed >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+            keys.append((mixed >> np.uint64(64 - tallies.KEY_BITS + 8) << np.uint64(8) | data).astype(np.int64))
+    return np.stack(keys), word
+
+
+def log_odds(sums: np.ndarray, own: int = 0) -> np.ndarray:
+    """Keys x bits: how much each context speaks for the bits of the byte after it, from the sums by prefix without ``own``."""
+    sums = np.maximum(sums - own, 0)
+    right, wrong = sums[1:], sums[:-1] - sums[1:]
+    return np.ascontiguousarray(np.log((right + PRIOR) / (wrong + PRIOR)).T, np.float32)
+
+
+def _gate(inputs: np.ndarray) -> np.ndarray:
+    return np.arange(8) * (len(ORDERS) + 1) + (inputs != 0).sum(0)
+
+
+def learned(inputs: np.ndarray, weights: np.ndarray, rate: float = 0.02) -> np.ndarray:
+    """The mixing weights after one more step."""
+    gate = _gate(inputs).ravel()
+    flat = inputs.reshape(len(ORDERS), -1)
+    miss = 1 / (1 + np.exp((flat * weights[gate].T).sum(0)))
+    seen = np.maximum(np.bincount(gate, minlength=GATES), 1) ** 0.5
+    return weights + rate * np.stack([np.bincount(gate, miss * x, GATES) / seen for x in flat], 1)
+
+
+def cost(inputs: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Natural log of one over the probability of each byte."""
+    gate = _gate(inputs)
+    total = sum(x * weights[:, k][gate] for k, x in enumerate(inputs))
+    return np.logaddexp(0, -total).sum(-1, dtype=np.float64)
+
+
+def _runs(sizes: np.ndarray, step: int) -> Iterator[tuple[int, int]]:
+    """Ranges of bytes that hold whole words and about ``step`` bytes."""
+    ends = np.cumsum(sizes)
+    at = 0
+    while len(ends) and at < ends[-1]:
+        end = int(ends[min(np.searchsorted(ends, at + step), len(ends) - 1)])
+        yield at, end
+        at = end
+
+
+def scored(words: DataFrame) -> DataFrame:
+    """``words`` (distinct ``word``, training count ``c``) with ``spelled``, the log10 probability of each word's spelling, its end included."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, number, held = TaskContext.get().partitionId(), 0, []
+
+        def row() -> pa.RecordBatch:
+            all_of = pa.Table.from_batches(held).combine_chunks()
+            return pa.RecordBatch.from_arrays([pa.array([(part << 32) + number], pa.int64()), *(
+                pa.ListArray.from_arrays([0, len(all_of)], pa.concat_arrays(all_of[k].chunks)) for k in ("word", "c"))], ["list", "words", "c"])
+
+        for batch in batches:
+            held += [batch] if len(batch) else []
+            if sum(map(len, held)) >= LIST_WORDS:
+                yield row()
+                number, held = number + 1, []
+        if held:
+            yield row()
+
+    lists = staged(words.select("word", "c").mapInArrow(pack, "list long, words array<binary>, c array<long>"), "word-lists")
+    size = lists.agg(F.sum(F.aggregate("words", F.lit(0).cast("long"), lambda n, w: n + F.length(w) + 1))).first()[0] or 0
+    parts = tallies.ranges(words, size * len(ORDERS))
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for owner, own, c in zip(*(batch.column(k).to_pylist() for k in ("list", "words", "c"))):
+                keys, word = context_keys(own)
+                distinct, place = np.unique(keys, return_inverse=True)
+                known = np.tile((np.array(c) > 0)[word], len(ORDERS))
+                yield tallies.asked(owner, distinct, np.bincount(place.ravel(), known, len(distinct)).astype(np.int64), parts)
+
+    def keep(row: pa.Table, found: pa.Table) -> pa.Table:
+        return row.append_column("parts", pa.array([found["part"].to_pylist()], pa.list_(pa.int64()))).append_column(
+            "sums", pa.array([found["sums"].to_pylist()], pa.list_(pa.binary())))
+
+    answers = tallies.answered(lists.mapInArrow(ask, tallies.ASKED), PREFIXES)
+    known = staged(lists.groupBy("list").cogroup(answers.groupBy("owner")).applyInArrow(
+        keep, "list long, words array<binary>, c array<long>, parts array<long>, sums array<binary>"), "spelling-counts")
+
+    def looked_up(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            for at in range(len(batch)):
+                own, parts, sums = (batch.column(k)[at].as_py() for k in ("words", "parts", "sums"))
+                keys, word = context_keys(own)
+                place = np.unique(keys, return_inverse=True)[1].reshape(keys.shape)
+                yield own, batch.column("c")[at].values.to_numpy(zero_copy_only=False), word, place, tallies.joined(parts, sums, len(PREFIXES))
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights, n = np.full((GATES, len(ORDERS)), 0.3), 0
+        for own, c, word, place, sums in looked_up(batches):
+            place = place[:, (c > 0)[word]]
+            sizes = np.array([len(w) + 1 for w, k in zip(own, c) if k > 0])
+            n += len(sizes)
+            # Leave out what the word itself added, so that it is as new as an unseen one.
+            odds = log_odds(sums, 1)
+            for a, b in _runs(sizes, LEARN_BYTES):
+                weights = learned(odds[place[:, a:b]], weights)
+        if n:
+            yield pa.RecordBatch.from_arrays([pa.array([n]), pa.array([weights.ravel().tolist()])], ["n", "weights"])
+
+    mean = known.mapInArrow(learn, "n long, weights array<double>").select("n", F.posexplode("weights").alias("k", "w")).groupBy("k").agg(
+        F.sum(F.col("n") * F.col("w")) / F.sum("n")).collect()
+    weights = np.array([w for _, w in sorted(mean)] or np.full(GATES * len(ORDERS), 0.3), np.float32).reshape(-1, len(ORDERS))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for own, c, word, place, sums in looked_up(batches):
+            odds = log_odds(sums)
+            each = np.concatenate([cost(odds[place[:, a:b]], weights) for a, b in _runs(np.bincount(word), STEP_BYTES)])
+            yield pa.RecordBatch.from_arrays([pa.array(own, pa.binary()), pa.array(c), pa.array(-np.bincount(word, each) / np.log(10))], ["word", "c", "spelled"])
+
+    return known.mapInArrow(score, "word binary, c long, spelled double")

@@ -24,11 +24,13 @@ def ranges(docs: DataFrame, keys: int) -> int:
 
 def _packed(values: np.ndarray) -> bytes:
     """All first bytes, then all second bytes and so on: equal ones lie together and compress well."""
-    return np.ascontiguousarray(values.astype("<i8").view(np.uint8).reshape(-1, 8).T).tobytes()
+    planes = np.ascontiguousarray(np.ascontiguousarray(values, "<i8").view(np.uint8).reshape(-1, 8).T)
+    return len(values).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
 
 
 def unpacked(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<i8").ravel()
+    planes = np.frombuffer(pa.decompress(data[8:], 8 * int.from_bytes(data[:8], "little"), "zstd"), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, -1).T).view("<i8").ravel()
 
 
 def asked(owner: int, keys: np.ndarray, counts: np.ndarray, parts: int) -> pa.RecordBatch:
@@ -38,15 +40,15 @@ def asked(owner: int, keys: np.ndarray, counts: np.ndarray, parts: int) -> pa.Re
     some = [(k, a, b) for k, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
     return pa.RecordBatch.from_arrays(
         [pa.array([owner] * len(some), pa.int64()), pa.array([k for k, _, _ in some], pa.int64()),
-         pa.array([_packed(keys[a:b]) for _, a, b in some], pa.binary()), pa.array([_packed(counts[a:b]) for _, a, b in some], pa.binary())],
+         pa.array([_packed(np.diff(keys[a:b], prepend=0)) for _, a, b in some], pa.binary()), pa.array([_packed(counts[a:b]) for _, a, b in some], pa.binary())],
         ["owner", "part", "keys", "counts"])
 
 
 def answered(asks: DataFrame, prefixes: tuple[int, ...] = (0,)) -> DataFrame:
-    """``owner``, ``part`` and ``sums``: for each number of low bits (8 at most) that are left out, the sum for each key asked."""
+    """``owner``, ``part`` and packed ``sums``: for each number of low bits left out (8 at most, descending), the sum for each key asked."""
 
     def add(rows: pa.Table) -> pa.Table:
-        each = [unpacked(k.as_py()) for k in rows["keys"]]
+        each = [np.cumsum(unpacked(k.as_py())) for k in rows["keys"]]
         keys, counts = np.concatenate(each), np.concatenate([unpacked(c.as_py()) for c in rows["counts"]])
         order = np.argsort(keys, kind="stable")
         keys, counts = keys[order], counts[order]
@@ -54,6 +56,7 @@ def answered(asks: DataFrame, prefixes: tuple[int, ...] = (0,)) -> DataFrame:
         for k, bits in enumerate(prefixes):
             first = np.flatnonzero(np.concatenate([[True], np.diff(keys >> bits) != 0]))
             sums[k, order] = np.repeat(np.add.reduceat(counts, first), np.diff(np.append(first, len(keys))))
+        sums[:-1] -= sums[1:]  # what a longer prefix adds is mostly nothing
         cuts = np.cumsum([0, *map(len, each)])
         return pa.table({"owner": rows["owner"], "part": rows["part"],
                          "sums": pa.array([_packed(sums[:, a:b].ravel()) for a, b in zip(cuts, cuts[1:])], pa.binary())})
@@ -64,4 +67,6 @@ def answered(asks: DataFrame, prefixes: tuple[int, ...] = (0,)) -> DataFrame:
 def joined(parts: list[int], sums: list[bytes], prefixes: int = 1) -> np.ndarray:
     """An owner's answers in the order of its keys, one row per prefix."""
     order = np.argsort(parts)
-    return np.concatenate([unpacked(sums[k]).reshape(prefixes, -1) for k in order], axis=1) if len(order) else np.zeros((prefixes, 0), np.int64)
+    if not len(order):
+        return np.zeros((prefixes, 0), np.int64)
+    return np.cumsum(np.concatenate([unpacked(sums[k]).reshape(prefixes, -1) for k in order], axis=1)[::-1], axis=0)[::-1]

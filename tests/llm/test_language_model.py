@@ -37,15 +37,23 @@ def test_empty_table(docs):
     assert language_model.scores(docs(["x"]).limit(0)).count() == 0
 
 
-def test_spelling_learns():
-    table = spelling.empty_table()
+def test_spelling_learns(spark):
     words = [bytes(w) for w in {b"ab" * k + b"c" * j for k in range(1, 9) for j in range(9)}]
-    spelling.count(words, table)
-    model = spelling.Speller(table, words)
-    likely, unlikely = model.log10([b"ababcc", b"zqzqzq"])
-    assert likely > unlikely + 3
-    slots, bits, _ = spelling._decisions([b"a"])
-    assert slots.shape == (len(spelling.ORDERS), 16) and bits.tolist()[:8] == [0, 1, 1, 0, 0, 0, 0, 1]
+    rows = [(w, 1) for w in words] + [(b"zqzqzq", 0), (b"ababx", 0)]
+    got = {bytes(r.word): r.spelled for r in spelling.scored(spark.createDataFrame(rows, "word binary, c long")).collect()}
+    assert len(got) == len(rows)
+    assert got[b"ababcc"] > got[b"zqzqzq"] + 3
+    keys, word = spelling.context_keys([b"a", b"ba"])
+    assert keys.shape == (len(spelling.ORDERS), 5) and (keys[0] & 255).tolist() == list(b"a\nba\n") and word.tolist() == [0, 0, 1, 1, 1]
+
+
+def test_spelling_contexts_never_share_counts():
+    """Different contexts keep different keys, however many there are."""
+    words = [b"%06x" % (k * 7919 % (1 << 24)) for k in range(400_000)]
+    keys, _ = spelling.context_keys(words)
+    # The end of a word follows its last six letters, which no other word has.
+    ends = keys[-1].reshape(len(words), 7)[:, 6]
+    assert len(np.unique(ends)) == len(set(words)) == len(words)
 
 
 def test_adapting_to_a_text_keeps_a_distribution():
