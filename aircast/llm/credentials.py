@@ -3,8 +3,11 @@
 Some parts speak for themselves: a value assigned to a secret's name, a cloud
 access key, a long hexadecimal string.  Others are everyday text unless they
 come together: a login name, a random-looking token, a service address.  Such
-weak candidates are joined with the parts whose place lies within ``REACH``
-characters, and reported only when the complementary parts are among them.
+weak candidates are joined with the parts in their scope, and reported only
+when the complementary parts are among them.  The scope is the block in braces
+and the paragraph of several lines around the candidate, as settings are
+written, and ``REACH`` characters in any text.  A password inside an address
+needs no other part.
 
 Scopes never cross documents, so the interval join runs inside each row over
 sorted lists of intervals and needs no shuffle.
@@ -14,7 +17,7 @@ from __future__ import annotations
 
 import hashlib
 import re
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from itertools import accumulate
 from typing import NamedTuple
@@ -22,7 +25,7 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-#: Characters between two parts of one credential at most.
+#: Characters between two parts of one credential outside a common block or paragraph, at most.
 REACH = 200
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE)
@@ -33,11 +36,17 @@ MIN_ASSIGNED = 12
 
 LOGIN = re.compile(r"""(?:user_?name|user|login|client_?id|account)["']?\x20*[:=]\x20*["']?([A-Za-z0-9_.@-]{3,})""", re.ASCII | re.IGNORECASE)
 LOGINS = ("user", "login", "client", "account")
-RANDOM = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/]*[0-9])(?=[a-z0-9+/]*[A-Z])(?=[A-Z0-9+/]*[a-z])[A-Za-z0-9+/]{20,}={0,2}")
+RANDOM = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[a-z0-9+/_-]*[A-Z])(?=[A-Z0-9+/_-]*[a-z])[A-Za-z0-9+/_-]{20,}={0,2}")
 ENDPOINT = re.compile(r"""[A-Za-z][A-Za-z0-9+]{1,15}://[^\x00-\x20"'<>]+""")
+#: User and password of an address.
+USERINFO = re.compile(r"://([^/?#:@]*):([^/?#]+)@")
+#: Two or more lines without a blank one between them.
+PARAGRAPH = re.compile(r"^(?:[^\S\n]*+\S[^\n]*+(?:\n|\Z)){2,}+", re.MULTILINE)
+BRACE = re.compile(r"[{}]")
 
 #: Kinds in the order in which spans with one start are listed, with their role.
-KINDS = {"assign": "secret", "access": "identifier", "hex": "secret", "login": "identifier", "random": "secret", "endpoint": "endpoint"}
+KINDS = {"assign": "secret", "access": "identifier", "hex": "secret", "login": "identifier", "random": "secret", "endpoint": "endpoint",
+         "password": "secret"}
 BASE = ("assign", "access", "hex")
 ORDER = {kind: k for k, kind in enumerate(KINDS)}
 #: Roles that a weak candidate needs near it.
@@ -72,14 +81,17 @@ def base_spans(text: str, lower: str) -> list[Span]:
 
 
 def weak_spans(text: str, lower: str, taken: list[Span]) -> list[Span]:
-    """Parts that count only together, outside the base spans."""
+    """Parts that count only together, unless a base span covers them."""
     found = [_span("login", m) for m in LOGIN.finditer(text)] if any(name in lower for name in LOGINS) else []
     if "://" in text:
-        found += [_span("endpoint", m) for m in ENDPOINT.finditer(text)]
+        for m in ENDPOINT.finditer(text):
+            found.append(_span("endpoint", m))
+            if user := USERINFO.search(text, m.start(), m.end()):
+                found += [Span(user.start(k), ORDER[kind], user.end(k), kind) for k, kind in ((1, "login"), (2, "password")) if user[k]]
     if found or any(s.kind == "access" for s in taken):
         found += [_span("random", m) for m in RANDOM.finditer(text)]
     near = _Intervals(taken)
-    return [s for s in found if not near.within(s.start, s.end, 0)]
+    return [s for s in found if not near.cover(s.start, s.end)]
 
 
 class _Intervals:
@@ -95,6 +107,39 @@ class _Intervals:
         before = bisect_left(self.starts, end + reach)
         return before > 0 and self.ends[before - 1] > start - reach
 
+    def cover(self, start: int, end: int) -> bool:
+        """Whether one span holds all of [start, end)."""
+        before = bisect_right(self.starts, start)
+        return before > 0 and self.ends[before - 1] >= end
+
+
+def _blocks(text: str) -> list[tuple[int, int]]:
+    """Outermost pairs of braces, in order."""
+    opened, found = [], []
+    for m in BRACE.finditer(text):
+        if m[0] == "{":
+            opened.append(m.start())
+        elif opened:
+            start = opened.pop()
+            while found and found[-1][0] > start:
+                found.pop()
+            found.append((start, m.end()))
+    return found
+
+
+def scopes(text: str, spans: list[Span]) -> list[tuple[int, int]]:
+    """For each span, the range in which the other parts of its credential may lie."""
+    around = [_blocks(text), [m.span() for m in PARAGRAPH.finditer(text)]]
+    out = []
+    for s in spans:
+        start, end = s.start - REACH, s.end + REACH
+        for ranges in around:
+            k = bisect_right(ranges, s.start, key=lambda r: r[0]) - 1
+            if k >= 0 and ranges[k][1] > s.start:
+                start, end = min(start, ranges[k][0]), max(end, ranges[k][1])
+        out.append((start, end))
+    return out
+
 
 def find(text: str) -> list[Span]:
     """All credential parts of a text, by start and kind."""
@@ -103,7 +148,8 @@ def find(text: str) -> list[Span]:
     weak = weak_spans(text, lower, base)
     if weak:
         roles = {role: _Intervals([s for s in base + weak if KINDS[s.kind] == role]) for role in NEEDS}
-        weak = [s for s in weak if all(roles[r].within(s.start, s.end, REACH) for r in NEEDS[KINDS[s.kind]])]
+        weak = [s for s, (start, end) in zip(weak, scopes(text, weak))
+                if s.kind == "password" or all(roles[r].within(start, end, 0) for r in NEEDS[KINDS[s.kind]])]
     return sorted(base + weak)
 
 

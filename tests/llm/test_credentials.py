@@ -33,6 +33,36 @@ def test_weak_parts_need_each_other():
     assert [s.kind for s in credentials.find(f"{KEY} and {RANDOM}")] == ["access", "random"]
 
 
+def clean(text):
+    return credentials.redact(text, credentials.find(text))
+
+
+def test_tokens_with_dashes_and_underscores():
+    token = "ghp_" + "aB3dE5gH7" * 4
+    assert clean(f"login: maria {token} end") == "[login] [random] end"
+    assert clean(f"login: maria {RANDOM}-x_{RANDOM}-tail end") == "[login] [random] end"
+    assert clean(f"login: maria key={RANDOM} end") == "[login] key=[random] end"
+    # A hexadecimal stretch inside a token does not save the rest of it.
+    assert RANDOM not in clean(f"login: maria {RANDOM}0123456789abcdef{RANDOM}")
+
+
+def test_passwords_in_addresses():
+    url = "postgres://admin:Pa55word@db.example.com/x"
+    assert listed(f"at {url} now") == "endpoint:3:45,login:14:19,password:20:28"
+    assert clean(f"at {url} now") == "at [endpoint] now"
+    assert clean("redis://:Pa55word@cache.example.com") == "redis://:[password]@cache.example.com"
+    assert listed("see https://example.com:8080/a@b") == ""
+
+
+def test_parts_of_one_settings_block():
+    other = "".join(f"option_{k} = some plain value\n" for k in range(20))
+    assert [s.kind for s in credentials.find(f"login = maria\n{other}key {RANDOM}\n")] == ["login", "random"]
+    assert listed(f"login = maria\n\n{other}\nkey {RANDOM}\n") == ""
+    inside = '{"login": "maria", "more": {' + '"a": {"b": 1}, ' * 30 + '"c": 2}, \n\n"key": "' + RANDOM + '"}'
+    assert [s.kind for s in credentials.find(inside)] == ["login", "random"]
+    assert listed(inside.replace("{", "(").replace("}", ")")) == ""
+
+
 def test_intervals_equal_all_pairs():
     spans = [credentials.Span(s, 0, s + n, "hex") for s, n in ((0, 5), (3, 40), (60, 2), (61, 1))]
     near = credentials._Intervals(spans)
