@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aircast.llm.components import components
@@ -23,7 +23,7 @@ from aircast.llm.storage import staged
 SAMPLE = 20_000
 #: Codewords of each half.
 CODEWORDS = 32
-#: Members of a cell that one task compares with one block of queries.
+#: Members of a cell, and visitors, that are compared at a time, at most.
 BLOCK = 4096
 
 
@@ -157,6 +157,27 @@ def linked_vectors(vectors: DataFrame, threshold: float = 0.93, recall: float =
     return of_usable.unionAll(rest).select(F.col("id").alias(id_col), "n_links", "component_id", (F.col("id") == F.col("component_id")).alias("kept"))
 
 
+def _shares(rows: Column) -> Column:
+    """Number of shares of at most BLOCK rows; rows are dealt by hash, so shares of a larger number are left a tenth of room."""
+    return F.when(rows <= BLOCK, 1).otherwise(F.ceil(rows * 1.1 / BLOCK)).cast("long")
+
+
+def dealt(index: DataFrame, visited: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Visitors and members of every cell by ``label``, ``cell``, ``block`` and ``part``.
+
+    The members of a crowded cell are cut into blocks and its visitors into
+    parts, each by their own number, and every part meets every block.
+    """
+    visits = visited.withColumn("cell", F.explode("cells")).drop("cells")
+    blocks = index.groupBy("label", "cell").agg(_shares(F.count("*")).alias("blocks")).join(
+        visits.groupBy("label", "cell").agg(_shares(F.count("*")).alias("parts")), ["label", "cell"])
+    each = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    queries = visits.join(blocks, ["label", "cell"]).withColumn("part", F.pmod(F.xxhash64("id", F.lit(1)), "parts")).withColumn("block", each("blocks"))
+    members = index.join(blocks, ["label", "cell"]).withColumn("block", F.pmod(F.xxhash64("id"), "blocks")).withColumn("part", each("parts"))
+    columns = ["label", "cell", "block", "part", "id", "size", "vector"]
+    return queries.select(columns), members.select(columns)
+
+
 def _search(distinct: DataFrame, threshold: float, recall: float) -> DataFrame:
     """``id``, ``n`` (links found) and ``root`` of distinct vectors of one length."""
     sample = distinct.orderBy(F.xxhash64("id")).limit(SAMPLE).select("vector").toArrow()["vector"]
@@ -177,15 +198,8 @@ def _search(distinct: DataFrame, threshold: float, recall: float) -> DataFrame:
 
     kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in distinct.schema)
     index = staged(distinct.mapInArrow(place, f"{kinds}, cell long"), "vector-cells")
-    # A crowded cell is cut into blocks, each compared with every block of its visitors.
-    blocks = index.groupBy("label", "cell").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    members = index.join(blocks, ["label", "cell"]).withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
-    visits = distinct.mapInArrow(visit, f"{kinds}, cells array<long>").withColumn("cell", F.explode("cells")).drop("cells")
-    queries = visits.join(blocks, ["label", "cell"]).withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks").cast("long") - 1)))
-    # Visitors of a full cell are dealt over as many tasks as it has blocks; members follow them.
-    queries = queries.withColumn("part", F.pmod(F.xxhash64("id", F.lit(1)), "blocks"))
-    members = members.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks").cast("long") - 1)))
+    visited = staged(distinct.mapInArrow(visit, f"{kinds}, cells array<long>"), "vector-visits")
+    queries, members = dealt(index, visited)
     keys = ["label", "cell", "block", "part"]
-    return queries.select(*keys, "id", "size", "vector").groupBy(*keys).cogroup(
-        members.select(*keys, "id", "size", "vector").groupBy(*keys)).applyInArrow(
-            lambda q, m: _compare(q, m, threshold), "id long, n long, root long")
+    return queries.groupBy(*keys).cogroup(members.groupBy(*keys)).applyInArrow(
+        lambda q, m: _compare(q, m, threshold), "id long, n long, root long")

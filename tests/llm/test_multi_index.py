@@ -29,3 +29,16 @@ def test_links_equal_brute_force(spark, monkeypatch):
         assert (got[i].n_links, got[i].component_id, got[i].kept) == (0, i, True)
     assert (got[9001].n_links, got[9002].component_id, got[9002].kept) == (1, 9001, False)
     assert multi_index.linked_vectors(table.limit(0)).count() == 0
+
+
+def test_visitors_of_a_small_cell_are_dealt_out(spark, monkeypatch):
+    """Neither side of a comparison grows with the visitors or the members of a cell, and every pair meets once."""
+    monkeypatch.setattr(multi_index, "BLOCK", 500)
+    row = "id long, label string, size long, vector array<double>"
+    index = spark.createDataFrame([(i, "a", 1, [1.0], 0 if i < 3 else 1) for i in range(3000)], f"{row}, cell long")
+    visited = spark.createDataFrame([(i, "a", 1, [1.0], [0, 1]) for i in range(3000)], f"{row}, cells array<long>")
+    keys = ["cell", "block", "part"]
+    queries, members = ({tuple(r[:3]): r["count"] for r in side.groupBy(*keys).count().collect()} for side in multi_index.dealt(index, visited))
+    assert max(queries.values()) <= 500 and max(members.values()) <= 500
+    for cell, own in ((0, 3), (1, 2997)):
+        assert sum(n * members.get(k, 0) for k, n in queries.items() if k[0] == cell) == own * 3000
