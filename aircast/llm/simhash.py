@@ -117,11 +117,19 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int = 3, max_distance: i
 
 def representatives(docs: DataFrame, words_per_shingle: int = 3, max_distance: int = 2,
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose id is the smallest of its near-duplicate group, columns unchanged.
+    """One row of ``docs`` for each near-duplicate group, columns unchanged: the one with the smallest id.
 
-    Rows that share that id are all kept, as are rows without an id.
+    Rows are told apart even when they share an id or have none.  Of several
+    rows with the smallest id one is kept; a row without an id only stands for
+    a group in which no row has one.
     """
-    groups = near_duplicates(docs, words_per_shingle, max_distance, id_col, text_col)
-    copies = groups.where(F.col(id_col) != F.col("component_id")).select(id_col).distinct()
+    row = "row"
+    while row in docs.columns:
+        row += "_"
+    # Row numbers hold for one reading of the input, so they are written down before use.
+    keyed = staged(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
+    place = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), F.col(row).alias("row"))
+    groups = near_duplicates(keyed.select(place.alias("place"), F.col(text_col).alias("text")), words_per_shingle, max_distance, "place", "text")
+    copies = groups.where(F.col("place.row") != F.col("component_id.row")).select(F.col("place.row").alias(row))
     # The list of copies grows with the corpus, so it is never broadcast.
-    return docs.join(copies.hint("merge"), id_col, "left_anti").select(docs.columns)
+    return keyed.join(copies.hint("merge"), row, "left_anti").select(docs.columns)

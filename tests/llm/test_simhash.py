@@ -84,3 +84,12 @@ def test_empty_table_and_repeated_ids(spark, docs):
     assert simhash.near_duplicates(docs([(1, "x")]).limit(0)).count() == 0
     got = simhash.near_duplicates(docs([(4, "one two three"), (4, "one two three"), (9, "one two three")]).withColumn("bits", F.lit(1)))
     assert sorted((r.doc_id, r.component_id) for r in got.collect()) == [(4, 4), (4, 4), (9, 4)]
+
+
+def test_one_row_of_each_group_stays(docs):
+    """Also when a file landed twice, rows have no id, or different texts share one."""
+    texts = [(4, "one two three"), (4, "one two three"), (9, "one two three"), (None, "one two three"),
+             (None, "all without an id"), (None, "all without an id"), (9, "a text of its own")]
+    kept = simhash.representatives(docs(texts).withColumn("row", F.lit(1)))
+    assert kept.columns[-1] == "row"
+    assert sorted((r.text, r.doc_id) for r in kept.collect()) == [("a text of its own", 9), ("all without an id", None), ("one two three", 4)]
