@@ -7,11 +7,13 @@ Tokenizer files come from the folder named by the environment variable
 from __future__ import annotations
 
 import os
+import string
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from aircast.llm import chat, credentials, language_model, multi_index, packing, pieces, quality, simhash, token_archive
+from aircast.llm import chat, credentials, language_model, manifest, multi_index, packing, pieces, quality, simhash, token_archive
 from aircast.plans.store import work_root
 
 
@@ -69,3 +71,16 @@ def credential_spans(spark: SparkSession, folder: str) -> DataFrame:
 def text_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log10 probability of every document under a language model of the other documents."""
     return language_model.scores(table(spark, folder, "documents"))
+
+
+def proven_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Write a manifest of all documents and prove every one of them against it.
+
+    To show that changes are noticed, every third document (by the CRC-32 of
+    its id) is checked with its text in lower case.
+    """
+    docs = table(spark, folder, "documents")
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    text = F.when(changed, F.translate("text", string.ascii_uppercase, string.ascii_lowercase)).otherwise(F.col("text"))
+    path = f"{work_root(spark)}/llm/manifest-{uuid.uuid4().hex}"
+    return manifest.proven(docs, path, {"text": text}, ["doc_id", "source", "lang", "n_chars", "text"])
