@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aircast.llm import chat, credentials, language_model, manifest, multi_index, packing, pieces, quality, simhash, token_archive
+from aircast.llm import byte_network, chat, credentials, language_model, manifest, multi_index, packing, pieces, quality, simhash, token_archive
 from aircast.plans.store import work_root
 
 
@@ -84,3 +84,11 @@ def proven_documents(spark: SparkSession, folder: str) -> DataFrame:
     text = F.when(changed, F.translate("text", string.ascii_uppercase, string.ascii_lowercase)).otherwise(F.col("text"))
     path = f"{work_root(spark)}/llm/manifest-{uuid.uuid4().hex}"
     return manifest.proven(docs, path, {"text": text}, ["doc_id", "source", "lang", "n_chars", "text"])
+
+
+def text_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability that each document is good, learned from the labelled documents of four folds out of five."""
+    docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
+    network = byte_network.fit(docs, labels.where(~byte_network.held_out("doc_id")), "quality")
+    found = byte_network.scores(docs, network)
+    return found.select("doc_id", byte_network.held_out("doc_id").alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
