@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aircast.llm import byte_network, chat, credentials, language_model, manifest, multi_index, packing, pieces, quality, simhash, token_archive
+from aircast.llm import alignment, byte_network, chat, credentials, language_model, manifest, multi_index, packing, pieces, quality, simhash, token_archive
 from aircast.plans.store import work_root
 
 
@@ -92,3 +92,8 @@ def text_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     network = byte_network.fit(docs, labels.where(~byte_network.held_out("doc_id")), "quality")
     found = byte_network.scores(docs, network)
     return found.select("doc_id", byte_network.held_out("doc_id").alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Align the byte-level tokens of every document with its word pieces."""
+    return alignment.aligned(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"), tokenizer_file("piece_bpe_32k.model"))

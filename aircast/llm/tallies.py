@@ -22,7 +22,7 @@ def ranges(docs: DataFrame, keys: int) -> int:
     return max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-keys // RANGE_KEYS))
 
 
-def _packed(values: np.ndarray) -> bytes:
+def packed(values: np.ndarray) -> bytes:
     """All first bytes, then all second bytes and so on: equal ones lie together and compress well."""
     planes = np.ascontiguousarray(np.ascontiguousarray(values, "<i8").view(np.uint8).reshape(-1, 8).T)
     return len(values).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
@@ -40,7 +40,7 @@ def asked(owner: int, keys: np.ndarray, counts: np.ndarray, parts: int) -> pa.Re
     some = [(k, a, b) for k, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
     return pa.RecordBatch.from_arrays(
         [pa.array([owner] * len(some), pa.int64()), pa.array([k for k, _, _ in some], pa.int64()),
-         pa.array([_packed(np.diff(keys[a:b], prepend=0)) for _, a, b in some], pa.binary()), pa.array([_packed(counts[a:b]) for _, a, b in some], pa.binary())],
+         pa.array([packed(np.diff(keys[a:b], prepend=0)) for _, a, b in some], pa.binary()), pa.array([packed(counts[a:b]) for _, a, b in some], pa.binary())],
         ["owner", "part", "keys", "counts"])
 
 
@@ -59,7 +59,7 @@ def answered(asks: DataFrame, prefixes: tuple[int, ...] = (0,)) -> DataFrame:
         sums[:-1] -= sums[1:]  # what a longer prefix adds is mostly nothing
         cuts = np.cumsum([0, *map(len, each)])
         return pa.table({"owner": rows["owner"], "part": rows["part"],
-                         "sums": pa.array([_packed(sums[:, a:b].ravel()) for a, b in zip(cuts, cuts[1:])], pa.binary())})
+                         "sums": pa.array([packed(sums[:, a:b].ravel()) for a, b in zip(cuts, cuts[1:])], pa.binary())})
 
     return asks.groupBy("part").applyInArrow(add, "owner long, part long, sums binary")
 
