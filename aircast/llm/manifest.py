@@ -9,7 +9,7 @@ is stored once and whoever trusts a digest can check everything below it.
 A manifest is a folder of Parquet tables:
 
 ===================  =====================================================
-``leaves``           the leaves in order, with their ``tree``
+``leaves``           the leaves, with their ``tree`` and ``rank`` in it
 ``records``          ``digest`` and ``children`` by ``height`` above the leaves
 ``groups/records``   the same for the tree over the groups
 ``subroots``         ``tree``, its ``size`` in leaves, ``height`` and ``subroot``
@@ -44,26 +44,22 @@ def row_digest(*values: Column) -> Column:
 
 
 def _placed(leaves: DataFrame, path: str) -> DataFrame:
-    """Write leaves in order of ``tree``, ``id``, ``leaf`` and number each tree's leaves from 0 as ``rank``, with its ``size``.
+    """Write leaves in order of ``tree``, ``id``, ``leaf``, with their ``rank`` in their tree and its ``size``.
 
     Rows are sorted by ranges over all tasks.  A leaf's number is its place in
     its task's run of the tree plus the sizes of the runs before it, so no tree
     has to fit into one task.
     """
     order = ["tree", "id", "leaf"]
-    (leaves.repartitionByRange(*order).sortWithinPartitions(*order)
-     .withColumn("at", F.monotonically_increasing_id()).write.parquet(path))
-    return ranked(leaves.sparkSession.read.parquet(path))
-
-
-def ranked(placed: DataFrame) -> DataFrame:
-    """The written leaves with their ``rank`` in their tree and its ``size``."""
-    run = F.shiftright("at", ROW_BITS)
-    runs = placed.groupBy("tree", run.alias("run")).agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n"))
+    placed = staged(leaves.repartitionByRange(*order).sortWithinPartitions(*order)
+                    .withColumn("at", F.monotonically_increasing_id()), "sorted-leaves").withColumn("run", F.shiftright("at", ROW_BITS))
+    runs = placed.groupBy("tree", "run").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n"))
     tree = Window.partitionBy("tree")
     before = F.coalesce(F.sum("n").over(tree.orderBy("run").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     runs = runs.select("tree", "run", (before - F.col("first")).alias("shift"), F.sum("n").over(tree).alias("size"))
-    return placed.withColumn("run", run).join(runs, ["tree", "run"]).withColumn("rank", F.col("at") + F.col("shift")).drop("run", "shift", "at")
+    ranked = placed.join(runs, ["tree", "run"]).withColumn("rank", F.col("at") + F.col("shift")).drop("run", "shift", "at")
+    ranked.write.parquet(path)
+    return leaves.sparkSession.read.parquet(path)
 
 
 def _grow(leaves: DataFrame, path: str) -> DataFrame:
@@ -105,7 +101,7 @@ class Manifest:
 
     def leaves(self, spark: SparkSession) -> DataFrame:
         """The written leaves with ``tree``, ``rank`` and the ``size`` of their tree."""
-        return ranked(spark.read.parquet(f"{self.path}/leaves"))
+        return spark.read.parquet(f"{self.path}/leaves")
 
 
 def write(leaves: DataFrame, path: str) -> Manifest:
@@ -142,9 +138,14 @@ def _descend(starts: DataFrame, requests: DataFrame, records: str, height: int)
         return starts.where(F.col("height") == h).select("tree", F.lit(0).cast("long").alias("rank"), "digest", "steps", *carried)
 
     found = tops(height)
+    # All places on the ways to the requested leaves, by their height.
+    heights = F.sequence(F.lit(1), F.lit(max(height - 1, 1)))
+    places = requests.select("tree", "rank", F.explode(heights).alias("at")).select(
+        "tree", "at", F.expr(f"shiftright(rank, {BITS} * at)").alias("rank")).distinct()
+    places = staged(places, "places") if height > 1 else places
     for h in range(height, 0, -1):
         kept = spark.read.parquet(f"{records}/height={h}").groupBy("digest").agg(F.min("children").alias("children"))
-        wanted = requests if h == 1 else requests.select("tree", F.shiftright("rank", BITS * (h - 1)).alias("rank")).distinct()
+        wanted = requests if h == 1 else places.where(F.col("at") == h - 1).drop("at")
         wanted = wanted.withColumnRenamed("rank", "to").withColumn("rank", F.shiftright("to", BITS))
         at = F.col("to").bitwiseAND(FANOUT - 1).cast("int") * SIZE
         step = F.struct(F.substring("children", F.lit(1), at).alias("left"),
@@ -154,7 +155,8 @@ def _descend(starts: DataFrame, requests: DataFrame, records: str, height: int)
             "tree", F.col("to").alias("rank"), F.substring("children", at + 1, F.lit(SIZE)).alias("digest"),
             F.array_append("steps", step).alias("steps"), *carried, *payload)
         if h > 1:
-            found = found.unionByName(tops(h - 1))
+            # Written at each level, an eighth of the next: plans stay small, and a lost executor costs one level.
+            found = staged(found.unionByName(tops(h - 1)), "ways")
     alone = tops(0) if height else found
     alone = alone.join(requests, ["tree", "rank"])
     return alone if not height else found.unionByName(alone)
@@ -168,7 +170,7 @@ def proofs(spark: SparkSession, manifest: Manifest, requests: DataFrame) -> Data
     to the ``right`` of the way.  Requests for leaves that do not exist give no row.
     """
     trees = spark.read.parquet(f"{manifest.path}/subroots")
-    names = ranked(spark.read.parquet(f"{manifest.path}/groups/leaves"))
+    names = spark.read.parquet(f"{manifest.path}/groups/leaves")
     start = names.limit(0).select("tree") if manifest.root is None else spark.range(1).select(F.lit("").alias("tree"))
     start = start.select("tree", F.lit(manifest.groups_height).alias("height"), F.lit(manifest.root).cast("string").alias("digest"),
                          F.expr("cast(array() as array<struct<left: string, right: string>>)").alias("steps"))
