@@ -12,6 +12,7 @@ from aircast.functions.bands import with_band
 from aircast.functions.timefmt import month_start
 from aircast.operators import latest as L
 from aircast.operators import rollup as R
+from aircast.plans import stored
 from aircast.plans.published import current_version, new_version, publish
 from aircast.schema import (AIR, BAND_EDGES, DAILY_MEASURES, DEFAULT_AS_OF, FORECAST, HISTORY_START,
                             HOURLY_MEASURES, SETTLE_DAYS, WEATHER, Feed)
@@ -129,6 +130,9 @@ def latest_weather_hours(spark: SparkSession, root: str) -> DataFrame:
 
 
 def observations(land: Landing) -> DataFrame:
+    """Joined hours of registered locations, from the stored tables when those hold all that has landed."""
+    if store := stored.up_to_date(land):
+        return stored.hours(land, store)
     joined = L.join_feeds(latest_weather(land), latest_air(land))
     return L.attach_city(joined, land.locations).select(
         "location_id", "city", "time", *HOURLY_MEASURES)
@@ -168,6 +172,9 @@ def settled_history(hourly: DataFrame, as_of, start: str = HISTORY_START,
 
 
 def history(land: Landing, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Complete settled days, from the stored tables when those hold all that has landed."""
+    if store := stored.up_to_date(land):
+        return stored.days(land, store, as_of)
     return settled_history(observations(land), as_of)
 
 

@@ -212,11 +212,7 @@ def serving_training_skew(spark: SparkSession, root: str) -> DataFrame:
 def refresh_dir(spark: SparkSession, root: str, as_of) -> str:
     """Folder of the nightly run for one ``as_of`` over the files that have landed by now."""
     from aircast.plans.training import job_dir
-    land = Landing(spark, root)
-    names = ["locations", "air_responses", "weather_responses", "forecast_responses", "daily_archive"]
-    files = [land.table(n).select(F.lit(n).alias("name"), "_metadata.file_path", "_metadata.file_size",
-                                  "_metadata.file_modification_time") for n in names]
-    landed = reduce(DataFrame.unionAll, files).distinct().agg(F.bit_xor(F.xxhash64("*"))).first()[0] or 0
+    landed = Landing(spark, root).files(["locations", "air_responses", "weather_responses", "forecast_responses", "daily_archive"])
     return job_dir(spark, root, f"nightly-{as_of}-{landed & (1 << 64) - 1:016x}")
 
 

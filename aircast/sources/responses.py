@@ -133,10 +133,15 @@ def rejected_responses(raw: DataFrame, feed: Feed) -> DataFrame:
     window start, for reporting.  Reasons are computed where the rows were
     read, so only small columns cross the shuffle.
     """
+    return rejects(parse_responses(raw, feed), feed)
+
+
+def rejects(parsed: DataFrame, feed: Feed) -> DataFrame:
+    """The rejected responses among those that ``parse_responses`` gave."""
     reasons = F.array(*[F.lit(r) for r in REASONS])
     rank = F.array_position(reasons, F.col("reason"))
     carried = [feed.stamp] + (["start_date"] if feed.has_status else [])
-    bad = (parse_responses(raw, feed)
+    bad = (parsed
            .where(F.col("reason").isNotNull())
            .groupBy("response_id")
            .agg(F.count(F.lit(1)).alias("landed"),

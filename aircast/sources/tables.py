@@ -7,7 +7,11 @@ the scans of whatever the caller builds on top.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aircast.schema import AIR, FORECAST, WEATHER, Feed
 
@@ -22,6 +26,12 @@ class Landing:
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/{name}.parquet")
 
+    def files(self, names: Sequence[str]) -> int:
+        """A number for the files that the named tables consist of now; it changes when any is added or written again."""
+        parts = [self.table(n).select(F.lit(n).alias("name"), "_metadata.file_path", "_metadata.file_size",
+                                      "_metadata.file_modification_time") for n in names]
+        return reduce(DataFrame.unionAll, parts).distinct().agg(F.bit_xor(F.xxhash64("*"))).first()[0] or 0
+
     def responses(self, feed: Feed) -> DataFrame:
         return self.table(f"{feed.name}_responses")
 

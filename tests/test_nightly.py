@@ -1,7 +1,5 @@
 """The nightly refresh resumes after a failed stage and redoes no finished stage."""
 
-import shutil
-
 import pytest
 
 from aircast.plans import live, training
@@ -38,7 +36,8 @@ def test_refresh_resumes_after_a_failed_stage(spark, small, monkeypatch):
 
 def test_new_files_start_a_new_run(spark, small, tmp_path):
     folder = str(tmp_path / "landing")
-    shutil.copytree(small, folder)
+    for name in ("locations", "air_responses", "weather_responses", "forecast_responses", "daily_archive"):
+        spark.read.parquet(f"{small}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
     first = live.refresh_dir(spark, folder, "2025-01-10")
     assert live.refresh_dir(spark, folder, "2025-01-10") == first
     # A table that is written again, with the same rows, counts as new.
