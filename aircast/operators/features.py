@@ -33,13 +33,15 @@ def lag_and_target(df: DataFrame, keys: Sequence[str] = ("location_id",), time:
     return df.withColumns(cols)
 
 
-def training_table(daily: DataFrame, keys: str = "location_id", require_label: bool = True) -> DataFrame:
+def training_table(daily: DataFrame, keys: str = "location_id", require_label: bool = True, label_date: bool = False) -> DataFrame:
     """Sixteen features in model order, the label and the date, complete rows only.
 
     With ``require_label=False`` rows without a next day are kept, for scoring
-    every day of the history.
+    every day of the history.  ``label_date`` adds the date that the label is of.
     """
     feats = lag_and_target(calendar_features(daily.select(keys, "date", *DAILY_MEASURES)), (keys,))
-    out = feats.select(F.col(keys).alias("location"), "date", *FEATURES[1:], LABEL)
+    if label_date:
+        feats = feats.withColumn("label_date", F.lead("date").over(Window.partitionBy(keys).orderBy("date")))
     need = FEATURES[1:] + ([LABEL] if require_label else [])
-    return out.na.drop("any", subset=need).select("location", "date", *FEATURES[1:], LABEL)
+    return feats.withColumnRenamed(keys, "location").na.drop("any", subset=need).select(
+        "location", "date", *FEATURES[1:], LABEL, *["label_date"] * label_date)
