@@ -17,8 +17,8 @@ def risk_band(value: Column, edges=BAND_EDGES) -> Column:
 
 
 def band_label(band: Column, labels=BAND_LABELS) -> Column:
-    """Display label of a band number."""
-    return F.element_at(F.array(*[F.lit(x) for x in labels]), band + 1)
+    """Display label of a band number; a missing band has none."""
+    return F.get(F.array(*[F.lit(x) for x in labels]), band)
 
 
 def with_band(df, value: str, band: str = "band", label: str | None = "label"):

@@ -14,6 +14,7 @@ from aircast.functions.bands import band_label
 from aircast.functions.names import normalise_name, trim_name
 from aircast.functions.timefmt import month_start
 from aircast.operators import rollup as R
+from aircast.operators.asof import nearest_readings
 from aircast.plans import history as H
 from aircast.schema import (AIR, AIR_MEASURES, DAILY_MEASURES, FORECAST, HOURLY_MEASURES, WEATHER,
                             WEATHER_MEASURES)
@@ -363,3 +364,16 @@ SELECT 'forecast' AS feed, response_id, min(location_id) AS location_id, count(*
             THEN 1 ELSE 0 END AS identical
 FROM forecast_responses GROUP BY response_id HAVING count(*) >= 2
 """
+
+
+def nearest_history_reading(spark: SparkSession, root: str) -> DataFrame:
+    """Each measure shown for a live request beside the collected reading nearest to that moment."""
+    from aircast.plans.live import conditions
+    land = Landing(spark, root)
+    # Each measure finds its own time, so the feeds need not be joined.
+    readings = H.latest_air(land).drop("response_id").unionByName(H.latest_weather(land).drop("response_id"), allowMissingColumns=True)
+    near = nearest_readings(conditions(land).drop("time"), readings, "location_id", "requested_at", HOURLY_MEASURES)
+    cells = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("shown"), F.col(f"{m}_near")["value"].alias("reading"),
+                               F.col(f"{m}_near")["time"].alias("reading_time")) for m in HOURLY_MEASURES])
+    return near.select("response_id", "location_id", "requested_at", F.inline(cells)).select(
+        "response_id", "measure", "location_id", "requested_at", "shown", "reading", "reading_time")

@@ -111,12 +111,19 @@ def read_daily_archive(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- current hourly readings ---------------------------------------------
 
+def latest(land: Landing, feed: Feed) -> DataFrame:
+    """Current readings of one feed, from the stored tables when those hold all that has landed."""
+    if store := stored.up_to_date(land):
+        return stored.feed_hours(land, store, feed)
+    return L.latest_readings(S.hourly_rows(land.responses(feed), feed, dedupe=False), feed.measures)
+
+
 def latest_air(land: Landing) -> DataFrame:
-    return L.latest_readings(S.hourly_rows(land.air, AIR, dedupe=False), AIR.measures)
+    return latest(land, AIR)
 
 
 def latest_weather(land: Landing) -> DataFrame:
-    return L.latest_readings(S.hourly_rows(land.weather, WEATHER, dedupe=False), WEATHER.measures)
+    return latest(land, WEATHER)
 
 
 def latest_air_hours(spark: SparkSession, root: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from aircast.operators import latest as L
 from aircast.operators import rollup as R
 from aircast.plans.published import current, publish, table_folder
-from aircast.schema import AIR, DAILY_MEASURES, DEFAULT_AS_OF, HISTORY_START, HOURLY_MEASURES, SETTLE_DAYS, WEATHER
+from aircast.schema import AIR, DAILY_MEASURES, DEFAULT_AS_OF, HISTORY_START, HOURLY_MEASURES, SETTLE_DAYS, WEATHER, Feed
 from aircast.sources import responses as S
 from aircast.sources.tables import Landing
 
@@ -102,6 +102,15 @@ def hours(land: Landing, store: Store) -> DataFrame:
     return L.attach_city(both.select("location_id", "time", *HOURLY_MEASURES), land.locations).select("location_id", "city", "time", *HOURLY_MEASURES)
 
 
+def feed_hours(land: Landing, store: Store, feed: Feed) -> DataFrame:
+    """One feed's current reading per location and hour, with the response it came from."""
+    rows = store.read(land.spark, "readings")
+    if rows is None:
+        rows = land.spark.createDataFrame([], SCHEMAS["readings"])
+    return rows.where(F.col(feed.name).isNotNull()).select(
+        "location_id", "time", *[F.col(feed.name)[m].alias(m) for m in (*feed.measures, "response_id")])
+
+
 def days(land: Landing, store: Store, as_of, parts=None) -> DataFrame:
     """Complete settled days of registered locations, from all parts or some."""
     rows = store.read(land.spark, "days", parts)
