@@ -13,6 +13,7 @@ summaries are chained, and each stretch is then repaired on its own.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -27,6 +28,10 @@ ROLES = ("", "system", "user", "assistant")
 NEXT = {START: (SYSTEM, USER), SYSTEM: (USER,), USER: (ASSISTANT,), ASSISTANT: (USER,)}
 MERGE, INSERT, RELABEL, NAME_UNKNOWN = 2, 6, 8, 1
 FAR = 1 << 60
+#: A control token, with the backslashes of texts that were escaped before.
+CONTROL = re.compile(r"<\|(\\*)(?=im_(?:start|end)\|>)")
+ESCAPED = re.compile(r"<\|\\(?=\\*im_(?:start|end)\|>)")
+TURN = re.compile(r"<\|im_start\|>(\w+)\n(.*?)<\|im_end\|>\n", re.DOTALL)
 
 
 def _choices(role: int) -> list[tuple[int, int, int, int, str]]:
@@ -95,11 +100,21 @@ def _chain(matrices: list[list[int]]) -> list[int]:
     return states[::-1]
 
 
+def escaped(text: str) -> str:
+    """A text in which no control token stands: each gets a backslash more, which ``spoken`` takes off again."""
+    return CONTROL.sub(r"<|\\\1", text)
+
+
+def spoken(rendered: str) -> list[tuple[str, str]]:
+    """Role and text of each turn of a rendered conversation."""
+    return [(role, ESCAPED.sub("<|", text)) for role, text in TURN.findall(rendered)]
+
+
 def _piece(text: str | None, role: int, inserted: int, action: str, first: bool, last: bool) -> str:
     """What a turn adds to the rendered conversation; a turn is closed where the next one opens."""
     close, opening = "<|im_end|>\n", lambda r: f"<|im_start|>{ROLES[r]}\n"
     head = "\n" if action == "merge" else ("" if first else close) + (opening(inserted) + close if inserted else "") + opening(role)
-    return head + (text or "") + (close if last else "")
+    return head + escaped(text or "") + (close if last else "")
 
 
 def repaired(turns: DataFrame, id_col: str = "conv_id", turn_col: str = "turn", role_col: str = "role", text_col: str = "text") -> DataFrame:
@@ -108,7 +123,8 @@ def repaired(turns: DataFrame, id_col: str = "conv_id", turn_col: str = "turn",
     ``position`` orders the rows of a conversation (by turn, nulls last, then
     role and text); ``role`` is the repaired role, ``action`` what was done and
     ``inserted`` the role of an empty turn put before it.  The ``rendered``
-    parts of a conversation, joined in order, are the whole conversation.
+    parts of a conversation, joined in order, are the whole conversation, which
+    ``spoken`` takes apart again; control tokens inside texts are escaped.
     Null or unknown roles are named at little cost, a null text is empty,
     repeated rows are merged like other turns of one speaker, and rows without
     a conversation id form one conversation.  Other columns are dropped.

@@ -4,10 +4,10 @@ Some parts speak for themselves: a value assigned to a secret's name, a cloud
 access key, a long hexadecimal string.  Others are everyday text unless they
 come together: a login name, a random-looking token, a service address.  Such
 weak candidates are joined with the parts in their scope, and reported only
-when the complementary parts are among them.  The scope is the block in braces
-and the paragraph of several lines around the candidate, as settings are
-written, and ``REACH`` characters in any text.  A password inside an address
-needs no other part.
+when the complementary parts are among them.  In any text the scope is
+``REACH`` characters; parts that stand directly in the same braces, or in the
+same paragraph of settings, may be ``SETTINGS`` characters apart.  A password
+inside an address needs no other part.
 
 Scopes never cross documents, so the interval join runs inside each row over
 sorted lists of intervals and needs no shuffle.
@@ -27,6 +27,8 @@ from pyspark.sql import DataFrame
 
 #: Characters between two parts of one credential outside a common block or paragraph, at most.
 REACH = 200
+#: The same inside one.
+SETTINGS = 4000
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
@@ -42,6 +44,8 @@ ENDPOINT = re.compile(r"""[A-Za-z][A-Za-z0-9+]{1,15}://[^\x00-\x20"'<>]+""")
 USERINFO = re.compile(r"://([^/?#:@]*):([^/?#]+)@")
 #: Two or more lines without a blank one between them.
 PARAGRAPH = re.compile(r"^(?:[^\S\n]*+\S[^\n]*+(?:\n|\Z)){2,}+", re.MULTILINE)
+#: A line that names a setting; three of four lines do in a paragraph of settings.
+SETTING = re.compile(r"""^\s*["']?[\w.-]+["']?\s*[:=]""", re.MULTILINE)
 BRACE = re.compile(r"[{}]")
 
 #: Kinds in the order in which spans with one start are listed, with their role.
@@ -113,31 +117,26 @@ class _Intervals:
         return before > 0 and self.ends[before - 1] >= end
 
 
-def _blocks(text: str) -> list[tuple[int, int]]:
-    """Outermost pairs of braces, in order."""
-    opened, found = [], []
-    for m in BRACE.finditer(text):
-        if m[0] == "{":
-            opened.append(m.start())
+def scopes(text: str, spans: list[Span]) -> list[list[tuple[str, int]]]:
+    """For each of the sorted spans, the innermost braces and the paragraph of settings that it stands in."""
+    out: list[list[tuple[str, int]]] = [[] for _ in spans]
+    opened, at = [], 0
+    braces = [(m.start(), m[0]) for m in BRACE.finditer(text)] if "{" in text else []
+    for place, brace in [*braces, (len(text), "")]:
+        while at < len(spans) and spans[at].start < place:
+            if opened:
+                out[at].append(("braces", opened[-1]))
+            at += 1
+        if brace == "{":
+            opened.append(place)
         elif opened:
-            start = opened.pop()
-            while found and found[-1][0] > start:
-                found.pop()
-            found.append((start, m.end()))
-    return found
-
-
-def scopes(text: str, spans: list[Span]) -> list[tuple[int, int]]:
-    """For each span, the range in which the other parts of its credential may lie."""
-    around = [_blocks(text), [m.span() for m in PARAGRAPH.finditer(text)]]
-    out = []
-    for s in spans:
-        start, end = s.start - REACH, s.end + REACH
-        for ranges in around:
-            k = bisect_right(ranges, s.start, key=lambda r: r[0]) - 1
-            if k >= 0 and ranges[k][1] > s.start:
-                start, end = min(start, ranges[k][0]), max(end, ranges[k][1])
-        out.append((start, end))
+            opened.pop()
+    starts = [s.start for s in spans]
+    for m in PARAGRAPH.finditer(text):
+        own = range(bisect_left(starts, m.start()), bisect_left(starts, m.end()))
+        if len(own) > 1 and 4 * len(SETTING.findall(m[0])) >= 3 * len(m[0].splitlines()):
+            for k in own:
+                out[k].append(("paragraph", m.start()))
     return out
 
 
@@ -146,11 +145,20 @@ def find(text: str) -> list[Span]:
     lower = text.lower()
     base = base_spans(text, lower)
     weak = weak_spans(text, lower, base)
-    if weak:
-        roles = {role: _Intervals([s for s in base + weak if KINDS[s.kind] == role]) for role in NEEDS}
-        weak = [s for s, (start, end) in zip(weak, scopes(text, weak))
-                if s.kind == "password" or all(roles[r].within(start, end, 0) for r in NEEDS[KINDS[s.kind]])]
-    return sorted(base + weak)
+    if not weak:
+        return sorted(base)
+    parts = sorted(base + weak)
+    around = scopes(text, parts)
+    groups: dict[tuple, list[Span]] = {}
+    for s, places in zip(parts, around):
+        for place in [None, *places]:
+            groups.setdefault((place, KINDS[s.kind]), []).append(s)
+    near = {key: _Intervals(group) for key, group in groups.items()}
+
+    def linked(s: Span, places: list[tuple[str, int]], role: str) -> bool:
+        return any((place, role) in near and near[place, role].within(s.start, s.end, SETTINGS if place else REACH) for place in [None, *places])
+
+    return [s for s, places in zip(parts, around) if s.kind in (*BASE, "password") or all(linked(s, places, r) for r in NEEDS[KINDS[s.kind]])]
 
 
 def redact(text: str, spans: list[Span]) -> str:
@@ -191,7 +199,10 @@ def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Dat
 
 
 def redacted(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """``docs`` with every credential part in ``text_col`` replaced by its kind; other columns and rows stay."""
+    """``docs`` with every credential part in ``text_col`` replaced by its kind.
+
+    Other columns and all rows stay as they are, and so do null and empty texts.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

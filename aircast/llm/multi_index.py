@@ -140,7 +140,10 @@ def linked_vectors(vectors: DataFrame, threshold: float = 0.93, recall: float =
     distinct = staged(usable.groupBy("label", "vector").agg(F.min("id").alias("id"), F.count("*").alias("size")), "distinct-vectors")
     parts = []
     for width in sorted(r[0] for r in distinct.select(F.size("vector")).distinct().collect()):
-        parts.append(_search(distinct.where(F.size("vector") == width), threshold, recall))
+        of_width = distinct.where(F.size("vector") == width)
+        if width == 1:  # a zero more leaves every cosine as it is, and both halves something to look at
+            of_width = of_width.withColumn("vector", F.concat("vector", F.array(F.lit(0).cast(distinct.schema["vector"].dataType.elementType))))
+        parts.append(_search(of_width, threshold, recall))
     if not parts:
         return vectors.select(id_col, F.lit(0).cast("long").alias("n_links"), F.col(id_col).cast("long").alias("component_id"), F.lit(True).alias("kept"))
     found = parts[0]

@@ -63,6 +63,15 @@ def test_parts_of_one_settings_block():
     assert listed(inside.replace("{", "(").replace("}", ")")) == ""
 
 
+def test_distant_parts_are_not_linked():
+    # Made-up texts: a user and an image far apart in one JSON text, and parts far apart in prose.
+    people = '{"users": [{"login": "maria", "age": 5}], "pages": [' + '{"a": 1}, ' * 9000 + '], "images": [{"id": "' + RANDOM + '"}]}'
+    assert listed(people) == ""
+    assert listed('{"login": "maria", ' + '"a": 1, ' * 9000 + '"id": "' + RANDOM + '"}') == ""
+    assert listed("login: maria\n" + "Plain prose goes on here, line by line.\n" * 1600 + RANDOM + "\n") == ""
+    assert [s.kind for s in credentials.find('} {"login": "maria", "b": {}, ' + " " * 900 + '"id": "' + RANDOM + '"}')] == ["login", "random"]
+
+
 def test_intervals_equal_all_pairs():
     spans = [credentials.Span(s, 0, s + n, "hex") for s, n in ((0, 5), (3, 40), (60, 2), (61, 1))]
     near = credentials._Intervals(spans)

@@ -1,4 +1,5 @@
 import numpy as np
+from pyspark.sql import functions as F
 
 from aircast.llm import multi_index
 from tests.llm.test_simhash import plain_groups
@@ -42,3 +43,10 @@ def test_visitors_of_a_small_cell_are_dealt_out(spark, monkeypatch):
     assert max(queries.values()) <= 500 and max(members.values()) <= 500
     for cell, own in ((0, 3), (1, 2997)):
         assert sum(n * members.get(k, 0) for k, n in queries.items() if k[0] == cell) == own * 3000
+
+
+def test_vectors_of_one_component(spark):
+    rows = [(1, [2.0], 0), (2, [0.5], 0), (3, [-1.0], 0), (4, [0.0], 0), (5, [3.0], 1), (5, [3.0], 1)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int").withColumn("size", F.lit("clash"))
+    got = sorted((r.vec_id, r.n_links, r.component_id) for r in multi_index.linked_vectors(table).collect())
+    assert got == [(1, 1, 1), (2, 1, 1), (3, 0, 3), (4, 0, 4), (5, 1, 5), (5, 1, 5)]

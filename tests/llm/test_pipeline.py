@@ -1,4 +1,7 @@
+import os
+
 import corpus_pipeline
+from aircast.plans.store import work_root
 from tests.llm.test_quality import made_up
 
 
@@ -19,3 +22,12 @@ def test_stages_take_effect(spark, docs, tmp_path):
 def test_empty_corpus(spark, docs, tmp_path):
     docs(["x"]).limit(0).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_only_the_last_table_is_left(spark, docs, tmp_path):
+    docs(made_up()[0]).write.parquet(f"{tmp_path}/documents.parquet")
+    folder = f"{work_root(spark)}/llm"
+    before = set(os.listdir(folder)) if os.path.isdir(folder) else set()
+    packed = corpus_pipeline.run(spark, str(tmp_path))
+    assert packed.count() > 0
+    assert len(set(os.listdir(folder)) - before) == 1
