@@ -13,26 +13,26 @@ from pyspark.sql import functions as F
 
 from aircast.llm import credentials, packing, quality, simhash
 from aircast.llm.queries import table, tokenizer_file
-from aircast.llm.storage import staged
+from aircast.llm.storage import delete, discarding, staged
 
 
 def drop_poor_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the documents that the weighted quality rules judge good."""
+    """Keep the documents that the weighted quality rules judge good; null and empty texts fail."""
     return quality.good_documents(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document, the one with the smallest id, of each near-duplicate group."""
+    """Keep one document, the one with the smallest id, of each near-duplicate group; texts without words are one group."""
     return simhash.representatives(docs, words_per_shingle=3, max_distance=2)
 
 
 def redact_credentials(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Replace credentials in the texts by their kind."""
+    """Replace credentials in the texts by their kind; null and empty texts stay."""
     return credentials.redacted(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Place every document in a token-budget batch of its length bucket."""
+    """Place every document in a token-budget batch of its length bucket; a null text holds the end token alone."""
     return packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.tiktoken"), docs.columns)
 
 
@@ -45,8 +45,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the documents of a data folder."""
-    docs = table(spark, folder, "documents")
+    """Apply all stages to the documents of a data folder; only the last one's table is left."""
+    docs, before = table(spark, folder, "documents"), None
     for name, stage in STAGES:
-        docs = staged(stage(spark, docs, folder), name.replace(" ", "-"))
+        with discarding(spark) as tables:
+            docs = staged(stage(spark, docs, folder), name.replace(" ", "-"))
+            written = tables.pop()
+        if before:
+            delete(spark, before)
+        before = written
     return docs
