@@ -7,6 +7,7 @@ before the shuffle; the small aggregated result is unpivoted afterwards.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +16,7 @@ from aircast.functions.names import normalise_name, trim_name
 from aircast.functions.timefmt import month_start
 from aircast.operators import rollup as R
 from aircast.operators.asof import nearest_readings
+from aircast.operators.shifts import cheapest_cuts
 from aircast.plans import history as H
 from aircast.schema import (AIR, AIR_MEASURES, DAILY_MEASURES, FORECAST, HOURLY_MEASURES, WEATHER,
                             WEATHER_MEASURES)
@@ -377,3 +379,37 @@ def nearest_history_reading(spark: SparkSession, root: str) -> DataFrame:
                                F.col(f"{m}_near")["time"].alias("reading_time")) for m in HOURLY_MEASURES])
     return near.select("response_id", "location_id", "requested_at", F.inline(cells)).select(
         "response_id", "measure", "location_id", "requested_at", "shown", "reading", "reading_time")
+
+
+def standings(daily: DataFrame) -> DataFrame:
+    """Each location's standing per measure and day: the share of the others with a lower value, equal ones counting half.
+
+    Days on which no other location has a value are left out.
+    """
+    cells = daily.unpivot(["location_id", "date"], DAILY_MEASURES, "measure", "value").where("value is not null")
+    day = Window.partitionBy("date", "measure")
+    by_value = day.orderBy("value")
+    cells = cells.withColumn("value", F.round("value", 6)).select(
+        "location_id", "measure", "date", (F.count("*").over(day) - 1).alias("others"), (F.rank().over(by_value) - 1).alias("lower"),
+        (F.count("*").over(by_value.rangeBetween(Window.currentRow, Window.currentRow)) - 1).alias("equal"))
+    return cells.where("others > 0").select("location_id", "measure", "date", ((F.col("lower") + F.col("equal") / 2) / F.col("others")).alias("standing"))
+
+
+def sensor_level_shifts(spark: SparkSession, root: str) -> DataFrame:
+    """Days on which a location's readings moved to a lastingly different level than everyone else's.
+
+    What changes all locations alike, such as a season, leaves standings as
+    they are.  A series has one value a day, so each fits into one task.
+    """
+    def shifts(series: pd.DataFrame) -> pd.DataFrame:
+        series = series.sort_values("date")
+        standing = series["standing"].to_numpy()
+        cuts = cheapest_cuts(standing)
+        borders = [0, *cuts, len(standing)]
+        means = [standing[a:b].mean() for a, b in zip(borders, borders[1:])]
+        return pd.DataFrame({"location_id": series["location_id"].iloc[0], "measure": series["measure"].iloc[0], "shift_date": series["date"].iloc[cuts],
+                             "standing_before": means[:-1], "standing_after": means[1:]})
+
+    rows = standings(H.combined_daily(Landing(spark, root)))
+    return rows.groupBy("location_id", "measure").applyInPandas(
+        shifts, "location_id long, measure string, shift_date date, standing_before double, standing_after double")
