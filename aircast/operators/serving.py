@@ -84,41 +84,41 @@ def serving_features(daily: DataFrame, alignment: str = "target") -> DataFrame:
         *weather, "aqi", "aqi_lag1", "aqi_lag2", *pollutants, "target_date")
 
 
-def nearest_observation(filled: DataFrame, measures: Sequence[str] = HOURLY_MEASURES) -> DataFrame:
-    """Per response, the row whose time is nearest the request, either way.
-
-    A tie goes to the earlier time, then the smaller position: ``min_by`` over
-    (distance, time, pos).  The input is already partitioned by response, so
-    the aggregate adds no exchange.
-    """
+def _nearest(measures: Sequence[str]) -> F.Column:
+    """The row whose time is nearest the request; a tie goes to the earlier time, then the smaller position."""
     dist = F.abs(F.timestamp_diff("MICROSECOND", F.col("requested_at"), F.col("time")))
-    row = F.struct("location_id", "requested_at", "time", *measures)
-    best = F.min_by(row, F.struct(dist, F.col("time"), F.col("pos"))).alias("_r")
-    return filled.groupBy(KEY).agg(best).select(KEY, "_r.*")
+    return F.min_by(F.struct("location_id", "requested_at", "time", *measures), F.struct(dist, F.col("time"), F.col("pos")))
+
+
+def _last_positive(measure: str) -> F.Column:
+    return F.max_by(F.col(measure), F.when(F.col(measure) > 0, F.col("pos")))
+
+
+def nearest_observation(filled: DataFrame, measures: Sequence[str] = HOURLY_MEASURES) -> DataFrame:
+    """Per response, the row whose time is nearest the request, either way."""
+    return filled.groupBy(KEY).agg(_nearest(measures).alias("_r")).select(KEY, "_r.*")
 
 
 def last_positive(filled: DataFrame, measures: Sequence[str] = HOURLY_MEASURES) -> DataFrame:
     """Per response and measure, the value above 0 at the largest position, else NULL."""
-    return filled.groupBy(KEY).agg(*[
-        F.max_by(F.col(m), F.when(F.col(m) > 0, F.col("pos"))).alias(m) for m in measures])
+    return filled.groupBy(KEY).agg(*[_last_positive(m).alias(m) for m in measures])
 
 
-def current_conditions(nearest: DataFrame, positives: DataFrame,
-                       fallbacks: Mapping[str, float] = DISPLAY_FALLBACKS,
+def current_conditions(filled: DataFrame, fallbacks: Mapping[str, float] = DISPLAY_FALLBACKS,
                        measures: Sequence[str] = HOURLY_MEASURES) -> DataFrame:
     """Nearest reading with NULL or zero values replaced for display.
 
     A NULL or 0 takes the latest positive value of the window, else the
-    measure's fallback, else stays as it was.  Negative values are kept.
+    measure's fallback, else stays as it was.  Negative values are kept.  One
+    aggregate per response finds both; the input is already partitioned so.
     """
-    lp = positives.select(KEY, *[F.col(m).alias(f"_lp_{m}") for m in measures])
-    j = nearest.join(lp, KEY, "left")
+    found = filled.groupBy(KEY).agg(_nearest(measures).alias("_r"), *[_last_positive(m).alias(f"_lp_{m}") for m in measures])
     cols = []
     for m in measures:
-        v = F.col(m)
+        v = F.col(f"_r.{m}")
         fb = F.lit(fallbacks[m]) if m in fallbacks else v
         cols.append(F.when(v.isNull() | (v == 0), F.coalesce(F.col(f"_lp_{m}"), fb)).otherwise(v).alias(m))
-    return j.select(KEY, "location_id", "requested_at", "time", *cols)
+    return found.select(KEY, "_r.location_id", "_r.requested_at", "_r.time", *cols)
 
 
 def one_decimal(v) -> F.Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aircast.functions.bands import with_band
@@ -14,7 +14,7 @@ from aircast.operators import latest as L
 from aircast.operators import rollup as R
 from aircast.plans import stored
 from aircast.plans.published import current_version, new_version, publish
-from aircast.schema import (AIR, BAND_EDGES, DAILY_MEASURES, DEFAULT_AS_OF, FORECAST, HISTORY_START,
+from aircast.schema import (AIR, BAND_EDGES, DAILY_AGGREGATES, DAILY_MEASURES, DEFAULT_AS_OF, FORECAST, HISTORY_START,
                             HOURLY_MEASURES, SETTLE_DAYS, WEATHER, Feed)
 from aircast.sources import responses as S
 from aircast.sources.archive import read_daily_archive as _typed_archive
@@ -47,11 +47,22 @@ def read_forecast_responses(spark: SparkSession, root: str) -> DataFrame:
     return S.live_rows(Landing(spark, root).forecast, FORECAST)
 
 
+def parsed(land: Landing, feed: Feed) -> DataFrame:
+    """All responses of a feed with their reject reason, as written by this job or parsed now."""
+    return land.parsed[feed.name] if feed.name in land.parsed else S.parse_responses(land.responses(feed), feed)
+
+
+def parse_once(land: Landing) -> None:
+    """Write the parsed history feeds, so that a job with several results parses every body once."""
+    for feed in HISTORY:
+        land.parsed[feed.name] = publish(S.parse_responses(land.responses(feed), feed), land.root, f"parsed_{feed.name}")
+
+
 def quarantine(land: Landing, feeds=(AIR, WEATHER, FORECAST)) -> DataFrame:
     """Rejected responses of the given feeds with their reason and month."""
     def rejected(feed: Feed) -> DataFrame:
         day = F.col("start_date") if feed.has_status else F.to_date("requested_at")
-        return S.rejected_responses(land.responses(feed), feed).select(
+        return S.rejects(parsed(land, feed), feed).select(
             "feed", "response_id", "location_id", "reason", "landed", month_start(day).alias("month"))
 
     return reduce(DataFrame.unionByName, map(rejected, feeds))
@@ -94,6 +105,7 @@ def location_outcomes(land: Landing, counts: DataFrame, daily: DataFrame) -> Dat
 def collection_report(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Whether each registered location's collection run succeeded, what was rejected and which days it delivered."""
     land = Landing(spark, root)
+    parse_once(land)
     return location_outcomes(land, fetch_counts(land, quarantine(land, HISTORY)), history(land, as_of))
 
 
@@ -115,7 +127,7 @@ def latest(land: Landing, feed: Feed) -> DataFrame:
     """Current readings of one feed, from the stored tables when those hold all that has landed."""
     if store := stored.up_to_date(land):
         return stored.feed_hours(land, store, feed)
-    return L.latest_readings(S.hourly_rows(land.responses(feed), feed, dedupe=False), feed.measures)
+    return L.latest_readings(S.explode_hours(parsed(land, feed).where("reason is null"), feed), feed.measures)
 
 
 def latest_air(land: Landing) -> DataFrame:
@@ -193,6 +205,7 @@ def build_daily_history(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) ->
     was, and the result has no rows.
     """
     land = Landing(spark, root)
+    parse_once(land)
     rejected = publish(quarantine(land, HISTORY).drop("month"), root, "history_quarantine")
     counts = publish(fetch_counts(land, rejected), root, "fetch_counts")
     daily = history(land, as_of)
@@ -338,25 +351,23 @@ def worst_locations_per_day(spark: SparkSession, root: str, k: int = 10,
 
 
 def feed_coverage_report(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Per location and day: hours each feed delivered, hours joined, and completeness."""
+    """Per location and day: hours each feed delivered, hours joined, and completeness.
+
+    The feeds are laid side by side by hour, then counted by day.  A day is
+    complete when its joined hours give every daily measure a value.
+    """
     land = Landing(spark, root)
-    reg = land.locations.select("location_id")
-
-    def per_day(df, name):
-        return df.groupBy("location_id", F.to_date("time").alias("date")).agg(
-            F.count_distinct("time").alias(name))
-
-    air = per_day(latest_air(land), "air_hours")
-    wea = per_day(latest_weather(land), "weather_hours")
-    joined = per_day(observations(land), "joined_hours")
-    done = history(land, as_of).select("location_id", "date", F.lit(1).alias("complete"))
-    days = air.join(wea, ["location_id", "date"], "full").join(reg, "location_id")
-    return days.join(joined, ["location_id", "date"], "left").join(done, ["location_id", "date"], "left") \
-        .select("location_id", "date",
-                F.coalesce("air_hours", F.lit(0)).alias("air_hours"),
-                F.coalesce("weather_hours", F.lit(0)).alias("weather_hours"),
-                F.coalesce("joined_hours", F.lit(0)).alias("joined_hours"),
-                F.coalesce("complete", F.lit(0)).cast("int").alias("complete"))
+    sides = [latest(land, f).drop("response_id").withColumn(f.name, F.lit(True)) for f in HISTORY]
+    hours = sides[0].unionByName(sides[1], allowMissingColumns=True).groupBy("location_id", "time").agg(
+        *[F.max(c).alias(c) for c in (*HOURLY_MEASURES, "air", "weather")])
+    air, weather = F.col("air").isNotNull(), F.col("weather").isNotNull()
+    filled = [F.count(F.when(air & weather, F.col(m))) > 0 for m in HOURLY_MEASURES if DAILY_AGGREGATES[m] != "sum"]
+    days = hours.groupBy("location_id", F.to_date("time").alias("date")).agg(
+        F.count_if(air).alias("air_hours"), F.count_if(weather).alias("weather_hours"), F.count_if(air & weather).alias("joined_hours"),
+        reduce(Column.__and__, filled).alias("filled"))
+    settled = F.col("date").between(F.lit(HISTORY_START).cast("date"), F.lit(stored.last_settled(as_of)))
+    return days.join(land.locations.select("location_id"), "location_id").select(
+        "location_id", "date", "air_hours", "weather_hours", "joined_hours", (F.col("filled") & settled).cast("int").alias("complete"))
 
 
 def refetch_windows(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:

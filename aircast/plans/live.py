@@ -66,7 +66,7 @@ def conditions(land: Landing) -> DataFrame:
 
 def conditions_of(series: DataFrame) -> DataFrame:
     """Current conditions of filled live series."""
-    return SV.current_conditions(SV.nearest_observation(series), SV.last_positive(series))
+    return SV.current_conditions(series)
 
 
 def current_conditions(spark: SparkSession, root: str) -> DataFrame:

@@ -22,6 +22,8 @@ class Landing:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        #: Parsed responses by feed, where a job has written them for its later steps.
+        self.parsed: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/{name}.parquet")

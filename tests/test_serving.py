@@ -70,10 +70,10 @@ def test_conditions_replace_zeros_and_gaps_but_not_negatives(spark):
     filled = table(spark, request(1, [-2, -1, 0], dt.datetime(2024, 2, 28, 6), hours=(6,), d0h6=now, **{k: v for k, v in never.items() if k.endswith("h6")}))
     positives = SV.last_positive(filled).first()
     assert (positives.pm10, positives.o3, positives.aqi) == (None, None, None)  # day -1 and -2 hold negative values only
-    shown = SV.current_conditions(SV.nearest_observation(filled), SV.last_positive(filled)).first()
+    shown = SV.current_conditions(filled).first()
     assert (shown.pm10, shown.pm2_5, shown.no2, shown.o3, shown.temp, shown.rain) == (40, 25, -1, 60, 0, None)
     later = table(spark, request(2, [1, 2, 3], dt.datetime(2024, 3, 2, 6), hours=(6,), d3h6=dict(pm10=0.0, temp=None)))
-    shown = SV.current_conditions(SV.nearest_observation(later), SV.last_positive(later)).first()
+    shown = SV.current_conditions(later).first()
     assert (shown.pm10, shown.temp, shown.pm2_5) == (20, 20, 30)
 
 
