@@ -1,164 +1,140 @@
 """Score texts with a language model of their own corpus.
 
-A text is its words, with A-Z in lower case, and an end.  The model counts
-every word of the training documents and holds back a share of the probability
-for new words, which is dealt out by how they are spelled
-(:mod:`aircast.llm.spelling`).  So far a word's probability does not depend on
-the words around it, and each distinct word is scored once for the whole corpus.
-Then come the words before it: hashed contexts of one and two words are counted
-over all training texts (:mod:`aircast.llm.tallies`).  How far to trust them is
-learned while a text is read, from how well each degree of trust predicted the
-text so far.  The text's own earlier words are mixed in as well, with a weight
-that grows from word to word.
-
-Documents are first written as chunks: the distinct words of a few thousand
-documents and the documents as numbers into that list.  Only the distinct words
-and contexts are shuffled, to be counted, scored and sent back to their chunk.
+A text is its words, with A-Z in lower case, and an end.  Two models predict it.
+One reads the running text bit by bit and mixes hashed contexts that reach over
+word borders (:mod:`aircast.llm.bit_mixing`).  The other knows how often each
+word occurs in all training documents and leaves new words to the first.  How
+far to trust either is learned while a text is read, from how well it predicted
+the text so far.  The text's own earlier words are mixed in as well, with a
+weight that grows from word to word.
+
+Documents are dealt into groups of a fixed volume, so tables, groups and word
+counts grow with the corpus.  A group warms up on training texts of its
+neighbour, scores each of its own training texts before learning from it, and
+then scores its held-out texts without learning from them.  The texts are shuffled
+once; after that only distinct words travel, to be counted and sent back.
 """
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aircast.llm import spelling, tallies
+from aircast.llm.bit_mixing import Mixer
 from aircast.llm.storage import staged
 
 FOLDS, HELD_OUT = 5, 1
 #: Words that a text must have before they weigh as much as the rest of the corpus.
 OWN_WORDS = 1000
-#: Times that a context of one and of two words must have been seen to weigh as much as the shorter one.
-TRUST = ((30, 3), (200, 10), (1000, 50), (10000, 1000))
+#: Bytes of text that share one set of tables, and bytes of the neighbour's texts that they learn from first, about.
+GROUP_BYTES, WARM_BYTES = 16_000_000, 2_000_000
+#: Bytes of text that are hashed together, about; they stay in the processor's cache.
+RUN_BYTES = 32_000
+WARM_UP, TRAINING, HELD = range(3)
 
 
-def chunked(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Rows of ``chunk``, its documents (ids, sizes, words as numbers) and its distinct words with their training count."""
-    rows = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))
-    kind = rows.schema["id"].dataType.simpleString()
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part = TaskContext.get().partitionId()
-        for number, batch in enumerate(batches):
-            if not len(batch):
-                continue
-            held = [zlib.crc32(str(i).encode()) % FOLDS == HELD_OUT for i in batch.column("id").to_pylist()]
-            codes: dict[bytes, int] = {b"": 0}  # the empty word is the end of a text
-            texts, sizes = [], []
-            for text in batch.column("text"):
-                words = (text.as_py() or "").encode().lower().split()
-                for w in set(words).difference(codes):
-                    codes[w] = len(codes)
-                texts.append(np.fromiter(map(codes.__getitem__, words), np.int32, len(words)))
-                sizes.append(len(words))
-            flat = np.concatenate(texts)
-            seen = np.bincount(flat[np.repeat(~np.array(held), sizes)], minlength=len(codes))
-            seen[0] = len(held) - sum(held)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([(part << 32) + number], pa.int64()), pa.ListArray.from_arrays([0, len(batch)], batch.column("id")),
-                 pa.array([held], pa.list_(pa.bool_())), pa.array([sizes], pa.list_(pa.int64())), pa.array([flat.astype("<i4").tobytes()], pa.binary()),
-                 pa.ListArray.from_arrays([0, len(codes)], pa.array(list(codes), pa.binary())),
-                 pa.ListArray.from_arrays([0, len(codes)], pa.array(seen, pa.int64()))],
-                ["chunk", "ids", "held_out", "sizes", "codes", "words", "seen"])
-
-    return staged(rows.mapInArrow(run, f"chunk long, ids array<{kind}>, held_out array<boolean>, sizes array<long>, codes binary, "
-                                       "words array<binary>, seen array<long>"), "word-chunks")
-
-
-def word_hashes(words: list[bytes]) -> np.ndarray:
-    import xxhash
-
-    return np.fromiter((xxhash.xxh3_64_intdigest(w) for w in words), np.uint64, len(words))
-
+def dealt(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``id``, ``text``, ``group`` and ``kind``, each group in one partition with its warm-up first and held-out texts last.
 
-def with_ends(codes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The words of all texts, each text followed by its end, word 0."""
-    stream = np.zeros(len(codes) + len(sizes), np.int64)
-    inside = np.ones(len(stream), bool)
-    inside[np.cumsum(sizes + 1) - 1] = False
-    stream[inside] = codes
-    return stream
-
-
-def context_keys(codes: np.ndarray, sizes: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """Keys of each word, ends included, with the one word and with the two words before it; an end stands before every text."""
-    own = hashes[with_ends(codes, sizes)]
-    before = np.concatenate([hashes[:1], own[:-1]])
-    second = np.concatenate([hashes[:1], before[:-1]])
-    second[np.cumsum(sizes + 1) - sizes - 1] = hashes[0]
-    mix, shift = np.uint64(0x9E3779B97F4A7C15), np.uint64(64 - tallies.KEY_BITS)
-    pair = (own ^ before * mix ^ before >> np.uint64(29)) * np.uint64(0xD6E8FEB86659FD93)
-    pair ^= pair >> np.uint64(32)
-    triple = (pair + second * np.uint64(0xC2B2AE3D27D4EB4F) ^ second >> np.uint64(31)) * mix
-    triple ^= triple >> np.uint64(32)
-    return np.concatenate([pair * mix >> shift, triple * np.uint64(0xD6E8FEB86659FD93) >> shift]).astype(np.int64)
+    Rows are dealt by their place in the table, so that no repeated id or text fills a group.
+    """
+    size = docs.agg(F.sum(F.octet_length(docs[text_col]))).first()[0] or 0
+    groups = max(2, -(-size // GROUP_BYTES))
+    warm = min(1.0, WARM_BYTES * groups / max(size, 1))
+    rows = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"), F.monotonically_increasing_id().alias("row"))
+    held = F.crc32(F.coalesce(F.col("id").cast("string"), F.lit("None")).cast("binary")) % FOLDS == HELD_OUT
+    group = F.pmod(F.xxhash64("row"), F.lit(groups))
+    lent = ~held & (F.pmod(F.xxhash64("row", F.lit(1)), F.lit(1000)) < 1000 * warm)
+    own = F.struct(group.alias("group"), F.when(held, HELD).otherwise(TRAINING).alias("kind"))
+    other = F.struct(((group + 1) % groups).alias("group"), F.lit(WARM_UP).alias("kind"))
+    return rows.select("id", "text", "row", F.explode(F.when(lent, F.array(own, other)).otherwise(F.array(own))).alias("to")).select(
+        "id", "text", "row", "to.*").repartition(groups, "group").sortWithinPartitions("group", "kind", "row").drop("row")
+
+
+def _runs(texts: list[list[bytes]], sizes: list[int]) -> Iterator[list[list[bytes]]]:
+    """Whole texts, about ``RUN_BYTES`` at a time."""
+    at = size = 0
+    for end, n in enumerate(sizes, 1):
+        size += n
+        if size >= RUN_BYTES or end == len(sizes):
+            yield texts[at:end]
+            at, size = end, 0
 
 
-def context_counts(chunks: DataFrame, parts: int) -> DataFrame:
-    """``owner`` (a chunk), ``part`` and ``sums``: how often training texts have each context of the chunk."""
+def chunked(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Rows of ``chunk``, its documents (ids, sizes, words as numbers, natural log of one over each token's probability) and its distinct words with their training count."""
+    rows = dealt(docs, id_col, text_col)
+    kind_of_id = rows.schema["id"].dataType.simpleString()
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, number, group, mixer = TaskContext.get().partitionId(), 0, None, None
         for batch in batches:
-            for row in batch.to_pylist():
-                sizes = np.array(row["sizes"], np.int64)
-                keys = context_keys(np.frombuffer(row["codes"], "<i4"), sizes, word_hashes(row["words"]))
-                train = np.tile(np.repeat(~np.array(row["held_out"]), sizes + 1), 2)
-                order = np.argsort(keys)
-                keys = keys[order]
-                first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-                yield tallies.asked(row["chunk"], keys[first], np.add.reduceat(train[order].astype(np.int64), first), parts)
+            place = batch.column("group").to_numpy() * 3 + batch.column("kind").to_numpy()
+            cuts = [*np.flatnonzero(np.diff(place, prepend=-1)).tolist(), len(place)]
+            for a, b in zip(cuts, cuts[1:]):
+                if group != place[a] // 3:
+                    group, mixer = place[a] // 3, Mixer()
+                kind, own = place[a] % 3, batch.slice(a, b - a)
+                texts = [(t.as_py() or "").encode().lower().split() for t in own.column("text")]
+                lengths = pa.compute.binary_length(own.column("text")).fill_null(0).to_pylist()
+                costs = [mixer.costs(some, kind != HELD) for some in _runs(texts, lengths)]
+                if kind == WARM_UP:
+                    continue
+                codes: dict[bytes, int] = {b"": 0}  # the empty word is the end of a text
+                for words in texts:
+                    for w in set(words).difference(codes):
+                        codes[w] = len(codes)
+                sizes = [len(words) for words in texts]
+                flat = np.fromiter((codes[w] for words in texts for w in words), np.int32, sum(sizes))
+                seen = np.bincount(flat, minlength=len(codes)) * (kind == TRAINING)
+                seen[0] = len(texts) * (kind == TRAINING)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([(part << 32) + number], pa.int64()), pa.ListArray.from_arrays([0, b - a], own.column("id")), pa.array([kind == HELD]),
+                     pa.array([sizes], pa.list_(pa.int64())), pa.array([flat.astype("<i4").tobytes()], pa.binary()),
+                     pa.array([np.concatenate(costs).astype("<f4").tobytes()], pa.binary()),
+                     pa.ListArray.from_arrays([0, len(codes)], pa.array(list(codes), pa.binary())),
+                     pa.ListArray.from_arrays([0, len(codes)], pa.array(seen, pa.int64()))],
+                    ["chunk", "ids", "held_out", "sizes", "codes", "costs", "words", "seen"])
+                number += 1
+
+    return staged(rows.mapInArrow(run, f"chunk long, ids array<{kind_of_id}>, held_out boolean, sizes array<long>, codes binary, costs binary, "
+                                       "words array<binary>, seen array<long>"), "word-chunks")
 
-    return tallies.answered(chunks.select("chunk", "sizes", "codes", "held_out", "words").mapInArrow(ask, tallies.ASKED))
 
+def earlier(codes: np.ndarray) -> np.ndarray:
+    """How often each word occurred before in its text."""
+    order = np.argsort(codes, kind="stable")
+    own = codes[order]
+    first = np.flatnonzero(np.concatenate([[True], own[1:] != own[:-1]])) if len(own) else order
+    times = np.empty(len(codes), np.int64)
+    times[order] = np.arange(len(own)) - np.repeat(first, np.diff(np.append(first, len(own))))
+    return times
 
-def _times(values: np.ndarray) -> np.ndarray:
-    """How often each value occurs."""
-    _, place, n = np.unique(values, return_inverse=True, return_counts=True)
-    return n[place]
 
+def times(codes: np.ndarray) -> np.ndarray:
+    """How often each word occurs in its text."""
+    _, place, n = np.unique(codes, return_inverse=True, return_counts=True)
+    return n[place]
 
-def in_context(alone: np.ndarray, word: np.ndarray, pair: np.ndarray, triple: np.ndarray) -> np.ndarray:
-    """Log10 probabilities of a text's words in order, its end included, given those without context.
 
-    ``word`` counts each word in training, with the end first; ``pair`` and
-    ``triple`` count it with the one and two words before it.  Every degree of
-    trust in these counts is a model of its own, and so is trust in none; each
-    weighs as much as the probability it gave to the text so far.
-    """
-    seen_pair = word[:-1]
-    seen_triple = np.concatenate([word[:1], pair[:-1]])
-    known = np.flatnonzero(pair)
-    p = 10 ** alone[known]
-    gain = np.zeros((len(TRUST) + 1, len(alone)))
-    for k, (one, two) in enumerate(TRUST, 1):
-        more = np.full(len(alone), float(one))
-        more[known] += pair[known] / p
-        more *= two / (seen_pair + one)
-        more[known] += triple[known] / p
-        gain[k] = np.log(more / (seen_triple + two))
-    so_far = np.cumsum(gain, axis=1)
+def trusted(models: np.ndarray) -> np.ndarray:
+    """Natural log probabilities (tokens) from those of several models (models x tokens), each weighing as much as the probability it gave to the text so far."""
+    so_far = np.cumsum(models, axis=1)
     most = so_far.max(0)
-    total = most + np.log(np.exp(so_far - most).mean(0))
-    return alone + np.diff(total, prepend=0) / np.log(10)
+    return np.diff(most + np.log(np.exp(so_far - most).mean(0)), prepend=0)
 
 
-def adapted(codes: np.ndarray, score: np.ndarray, counts: tuple[np.ndarray, np.ndarray, np.ndarray] | None = None) -> float:
-    """Log10 probability of one text's words and end, given that of each word alone and the counts of its contexts; word 0 is the end."""
-    order = np.argsort(codes, kind="stable")
-    own = codes[order]
-    first = np.flatnonzero(np.concatenate([[True], own[1:] != own[:-1]])) if len(own) else order
-    earlier = np.empty(len(codes), np.int64)  # times that each word occurred before
-    earlier[order] = np.arange(len(own)) - np.repeat(first, np.diff(np.append(first, len(own))))
-    alone = np.append(score[codes], score[0])
-    if counts:
-        alone = in_context(alone, *counts)
-    again = np.flatnonzero(earlier)
-    alone[again] = np.log10(earlier[again] / OWN_WORDS + 10 ** alone[again])
+def adapted(codes: np.ndarray, alone: np.ndarray) -> float:
+    """Log10 probability of one text's words and end, given that of each by the corpus."""
+    alone, before = alone.copy(), earlier(codes)
+    again = np.flatnonzero(before)
+    alone[again] = np.log10(before[again] / OWN_WORDS + 10 ** alone[again])
     # Each probability is shared between OWN_WORDS words' worth of corpus and the words read so far.
     return float(alone.sum() - np.log10(1 + np.arange(len(codes) + 1) / OWN_WORDS).sum())
 
@@ -170,8 +146,7 @@ def scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> D
     out; the model learns from the others.  ``n_tokens`` counts the words and
     the end, ``n_known`` those that occur in training, of which there are
     ``train_tokens``.  ``base_score`` uses smoothed word frequencies,
-    ``score`` the model, which leaves a training text out of the counts of its
-    own contexts, and ``bits_per_byte`` is the model's cost by the
+    ``score`` the model, which judges a training text as if it were new, and ``bits_per_byte`` is the model's cost by the
     bytes of the words with one separator each.  A null text is an end alone;
     repeated rows count and are scored each; an empty table gives an empty
     result.
@@ -183,59 +158,39 @@ def scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> D
     known = counts.where("c > 0")
     n, v, once, twice = (x or 0 for x in known.agg(F.sum("c"), F.count("*"), F.count_if(F.col("c") == 1), F.count_if(F.col("c") == 2)).first())
     held_back = (once + 0.5) / (once + 2 * twice + 1)  # taken off every count for new words
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            new = batch.column("spelled").to_numpy(zero_copy_only=False)
-            c = batch.column("c").to_numpy(zero_copy_only=False)
-            if n:
-                with np.errstate(divide="ignore"):
-                    seen = np.log(np.maximum(c - held_back, 0) / n)
-                new = np.logaddexp(seen, new * np.log(10) + np.log(held_back * v / n)) / np.log(10)
-            yield pa.RecordBatch.from_arrays([batch.column("word"), batch.column("c"), pa.array(new)], ["word", "c", "score"])
-
-    scored = spelling.scored(counts).mapInArrow(score, "word binary, c long, score double")
-    back = listed.select("chunk", "place", "word").join(scored, "word").select(
-        F.col("chunk").alias("of"), "place", "c", "score", F.length("word").alias("bytes"), F.lit(None).cast("binary").alias("sums"))
-    tokens = chunks.agg(F.sum(F.length("codes") / 4 + F.size("sizes"))).first()[0] or 0
-    contexts = context_counts(chunks, tallies.ranges(docs, int(2 * tokens))).select(
-        F.col("owner").alias("of"), F.col("part").alias("place"), F.lit(None).cast("long").alias("c"), F.lit(None).cast("double").alias("score"),
-        F.lit(None).cast("int").alias("bytes"), "sums")
+    back = listed.select("chunk", "place", "word").join(known, "word").select(F.col("chunk").alias("of"), "place", "c")
 
     def add_up(chunk: pa.Table, found: pa.Table) -> pa.Table:
-        words, near = found.filter(found["sums"].is_null()), found.filter(found["sums"].is_valid())
-        order = np.empty(len(words), np.int64)
-        order[words["place"].to_numpy()] = np.arange(len(words))
-        c, score, size = (words[name].to_numpy()[order] for name in ("c", "score", "bytes"))
+        words = chunk["words"][0].values
+        c = np.zeros(len(words), np.int64)
+        c[found["place"].to_numpy()] = found["c"].to_numpy()
+        size = pa.compute.binary_length(words).to_numpy()
         base = np.log10((c + 0.5) / (n + 0.5 * (v + 1)))
-        row = {name: chunk[name][0].values for name in ("ids", "held_out", "sizes")}
-        codes, sizes = np.frombuffer(chunk["codes"][0].as_py(), "<i4"), row["sizes"].to_numpy()
+        sizes, held = chunk["sizes"][0].values.to_numpy(), chunk["held_out"][0].as_py()
+        codes, spelled = np.frombuffer(chunk["codes"][0].as_py(), "<i4"), -np.frombuffer(chunk["costs"][0].as_py(), "<f4").astype(float)
         ends = np.cumsum(sizes)
 
         def totals(values: np.ndarray) -> np.ndarray:
             """Sums over the words of each text and its end, one text at a time to keep them exact to the last digits."""
             own = values[codes]
-            return np.array([own[e - k:e].sum() for e, k in zip(ends, sizes)]) + values[0] if len(sizes) else np.zeros(0)
+            return np.array([own[e - k:e].sum() for e, k in zip(ends, sizes)]) + values[0]
 
-        keys = context_keys(codes, sizes, word_hashes(chunk["words"][0].as_py()))
-        place = np.unique(keys, return_inverse=True)[1]
-        pairs, triples = tallies.joined(near["place"].to_pylist(), near["sums"].to_pylist())[0][place].reshape(2, -1)
-        pair_codes, triple_codes = place.reshape(2, -1)
         total = np.empty(len(sizes))
-        for k, (end, size_, held) in enumerate(zip(ends, sizes, row["held_out"].to_pylist())):
-            own, at = codes[end - size_:end], slice(end - size_ + k, end + k + 1)
-            text = np.concatenate([[0], own, [0]])
-            counts = c[text], pairs[at], triples[at]
-            if not held:
-                times = np.append(_times(text[:-1]), 1)
-                counts = tuple(a - b for a, b in zip(counts, (times, _times(pair_codes[at]), _times(triple_codes[at]))))
-            total[k] = adapted(own, score, counts)
+        for k, (end, words_) in enumerate(zip(ends, sizes)):
+            own, bits = codes[end - words_:end], spelled[end - words_ + k:end + k + 1]
+            models = [bits]
+            if n:
+                text = np.append(own, 0)
+                elsewhere = c[text] - (0 if held else times(text))
+                with np.errstate(divide="ignore"):
+                    models.append(np.logaddexp(np.log(np.maximum(elsewhere - held_back, 0) / n), bits + np.log(held_back * v / n)))
+            total[k] = adapted(own, trusted(np.stack(models)) / np.log(10))
         return pa.table({
-            "id": row["ids"], "held_out": row["held_out"], "n_tokens": sizes + 1, "n_known": totals((c > 0).astype(np.int64)),
+            "id": chunk["ids"][0].values, "held_out": np.full(len(sizes), held), "n_tokens": sizes + 1, "n_known": totals((c > 0).astype(np.int64)),
             "train_tokens": np.full(len(sizes), n), "base_score": totals(base), "score": total,
             "bits_per_byte": -total * np.log2(10) / (totals(size) + sizes + 1)})
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return chunks.select("chunk", "ids", "held_out", "sizes", "codes", "words").groupBy("chunk").cogroup(back.unionAll(contexts).groupBy("of")).applyInArrow(
+    return chunks.drop("seen").groupBy("chunk").cogroup(back.groupBy("of")).applyInArrow(
         add_up, f"id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double, "
                 "bits_per_byte double").withColumnRenamed("id", id_col)

@@ -1,25 +1,9 @@
-"""Sum counts by hashed keys over a whole corpus and tell every asker the sums of its own keys.
-
-Keys travel packed, one row per asker and range of keys, so that a corpus's
-many millions of contexts cost a few bytes each and the number of ranges grows
-with them.
-"""
+"""Pack long lists of counts and keys into a few bytes each."""
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-
-KEY_BITS = 48
-#: Keys that one task adds up at a time, about.
-RANGE_KEYS = 4_000_000
-ASKED = "owner long, part long, keys binary, counts binary"
-
-
-def ranges(docs: DataFrame, keys: int) -> int:
-    """Number of key ranges for so many keys, at least one per shuffle partition."""
-    return max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-keys // RANGE_KEYS))
 
 
 def packed(values: np.ndarray) -> bytes:
@@ -31,42 +15,3 @@ def packed(values: np.ndarray) -> bytes:
 def unpacked(data: bytes) -> np.ndarray:
     planes = np.frombuffer(pa.decompress(data[8:], 8 * int.from_bytes(data[:8], "little"), "zstd"), np.uint8)
     return np.ascontiguousarray(planes.reshape(8, -1).T).view("<i8").ravel()
-
-
-def asked(owner: int, keys: np.ndarray, counts: np.ndarray, parts: int) -> pa.RecordBatch:
-    """Rows of ``ASKED`` for ascending distinct keys below 2**KEY_BITS and what their owner adds to each."""
-    borders = np.array([(k << KEY_BITS) // parts >> 8 << 8 for k in range(1, parts)], np.int64)
-    cuts = [0, *np.searchsorted(keys, borders).tolist(), len(keys)]
-    some = [(k, a, b) for k, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
-    return pa.RecordBatch.from_arrays(
-        [pa.array([owner] * len(some), pa.int64()), pa.array([k for k, _, _ in some], pa.int64()),
-         pa.array([packed(np.diff(keys[a:b], prepend=0)) for _, a, b in some], pa.binary()), pa.array([packed(counts[a:b]) for _, a, b in some], pa.binary())],
-        ["owner", "part", "keys", "counts"])
-
-
-def answered(asks: DataFrame, prefixes: tuple[int, ...] = (0,)) -> DataFrame:
-    """``owner``, ``part`` and packed ``sums``: for each number of low bits left out (8 at most, descending), the sum for each key asked."""
-
-    def add(rows: pa.Table) -> pa.Table:
-        each = [np.cumsum(unpacked(k.as_py())) for k in rows["keys"]]
-        keys, counts = np.concatenate(each), np.concatenate([unpacked(c.as_py()) for c in rows["counts"]])
-        order = np.argsort(keys, kind="stable")
-        keys, counts = keys[order], counts[order]
-        sums = np.empty((len(prefixes), len(keys)), np.int64)
-        for k, bits in enumerate(prefixes):
-            first = np.flatnonzero(np.concatenate([[True], np.diff(keys >> bits) != 0]))
-            sums[k, order] = np.repeat(np.add.reduceat(counts, first), np.diff(np.append(first, len(keys))))
-        sums[:-1] -= sums[1:]  # what a longer prefix adds is mostly nothing
-        cuts = np.cumsum([0, *map(len, each)])
-        return pa.table({"owner": rows["owner"], "part": rows["part"],
-                         "sums": pa.array([packed(sums[:, a:b].ravel()) for a, b in zip(cuts, cuts[1:])], pa.binary())})
-
-    return asks.groupBy("part").applyInArrow(add, "owner long, part long, sums binary")
-
-
-def joined(parts: list[int], sums: list[bytes], prefixes: int = 1) -> np.ndarray:
-    """An owner's answers in the order of its keys, one row per prefix."""
-    order = np.argsort(parts)
-    if not len(order):
-        return np.zeros((prefixes, 0), np.int64)
-    return np.cumsum(np.concatenate([unpacked(sums[k]).reshape(prefixes, -1) for k in order], axis=1)[::-1], axis=0)[::-1]

@@ -5,7 +5,7 @@ from collections import Counter
 
 import numpy as np
 
-from aircast.llm import language_model, spelling, tallies
+from aircast.llm import bit_mixing, language_model
 from tests.llm.conftest import ODD_TEXTS
 
 
@@ -37,36 +37,55 @@ def test_empty_table(docs):
     assert language_model.scores(docs(["x"]).limit(0)).count() == 0
 
 
-def test_spelling_learns(spark):
-    words = [bytes(w) for w in {b"ab" * k + b"c" * j for k in range(1, 9) for j in range(9)}]
-    rows = [(w, 1) for w in words] + [(b"zqzqzq", 0), (b"ababx", 0)]
-    got = {bytes(r.word): r.spelled for r in spelling.scored(spark.createDataFrame(rows, "word binary, c long")).collect()}
-    assert len(got) == len(rows)
-    assert got[b"ababcc"] > got[b"zqzqzq"] + 3
-    keys, word = spelling.context_keys([b"a", b"ba"])
-    assert keys.shape == (len(spelling.ORDERS), 5) and (keys[0] & 255).tolist() == list(b"a\nba\n") and word.tolist() == [0, 0, 1, 1, 1]
+def test_every_bit_context_gives_a_distribution():
+    """Whatever was read, the probabilities of all next bytes add up to one."""
+    rng = random.Random(2)
+    mixer = bit_mixing.Mixer()
+    texts = [[rng.choice([b"the", b"cat", b"sat", b"\xc3\xa9t\xc3\xa9"]) for _ in range(rng.randrange(40))] for _ in range(200)]
+    assert len(mixer.costs(texts, True)) == sum(len(t) + 1 for t in texts)
+    for hashes in bit_mixing.contexts(*bit_mixing.stream(texts[:3])).T[:60]:
+        each = mixer._step(np.arange(256, dtype=np.uint8), np.repeat(hashes[:, None], 256, 1), False)
+        assert math.isclose(np.exp(-each.astype(float)).sum(), 1, rel_tol=1e-4)
 
 
-def test_spelling_contexts_never_share_counts():
-    """Different contexts keep different keys, however many there are."""
-    words = [b"%06x" % (k * 7919 % (1 << 24)) for k in range(400_000)]
-    keys, _ = spelling.context_keys(words)
-    # The end of a word follows its last six letters, which no other word has.
-    ends = keys[-1].reshape(len(words), 7)[:, 6]
-    assert len(np.unique(ends)) == len(set(words)) == len(words)
+def test_contexts_depend_on_the_text_alone():
+    """A text has the same contexts wherever it stands, and scoring without learning changes nothing."""
+    own, other = [b"one", b"two", b"one", b"two"], [b"something", b"else"]
+    alone = bit_mixing.contexts(*bit_mixing.stream([own]))
+    assert np.array_equal(bit_mixing.contexts(*bit_mixing.stream([other, [], own]))[:, -alone.shape[1]:], alone)
+    mixer = bit_mixing.Mixer()
+    mixer.costs([own] * 20, True)
+    first = mixer.costs([own, other], False)
+    assert np.array_equal(first, mixer.costs([own, other], False))
+    # What was read often has become likely.
+    assert first[:4].sum() < first[5:7].sum() / 4
+    assert len(mixer.costs([], True)) == 0
 
 
 def test_adapting_to_a_text_keeps_a_distribution():
     """After any history, the probabilities of all next words and of the end add up to one."""
-    score, own = np.log10(np.array([0.1, 0.5, 0.3, 0.1])), language_model.OWN_WORDS
+    corpus, own = np.log10(np.array([0.1, 0.5, 0.3, 0.1])), language_model.OWN_WORDS
+
+    def score(words):
+        return language_model.adapted(np.array(words, np.int64), corpus[[*words, 0]])
+
     for history in ([], [1, 1, 2], [3] * 50):
         at = len(history)
         end = 0.1 * own / (own + at)
-        text = language_model.adapted(np.array(history, np.int64), score) - math.log10(end)
-        following = [language_model.adapted(np.array([*history, w]), score) - math.log10(0.1 * own / (own + at + 1)) - text for w in (1, 2, 3)]
+        text = score(history) - math.log10(end)
+        following = [score([*history, w]) - math.log10(0.1 * own / (own + at + 1)) - text for w in (1, 2, 3)]
         assert math.isclose(sum(10 ** x for x in following) + end, 1, rel_tol=1e-9)
 
 
+def test_trust_follows_the_better_model():
+    """The mix of two models is a distribution and comes close to the better one."""
+    good, bad = np.log([0.7, 0.2, 0.1]), np.log([0.2, 0.2, 0.6])
+    past = [0, 0, 1, 0, 0]
+    last = [language_model.trusted(np.stack([good[[*past, w]], bad[[*past, w]]]))[-1] for w in range(3)]
+    assert math.isclose(np.exp(last).sum(), 1, rel_tol=1e-9)
+    assert np.exp(last)[0] > 0.68
+
+
 def test_word_order_counts(docs):
     """A text in its usual order is likelier than the same words shuffled, also when its words are all equally common."""
     rng = random.Random(5)
@@ -90,29 +109,3 @@ def test_word_order_counts(docs):
     # Training texts are judged as if they were new.
     mean = sum(got[i].score for i in train[:200]) / 200
     assert abs(mean - got[held[0]].score) < 10
-
-
-def test_contexts_keep_a_distribution():
-    """After two words, the probabilities of all next words and of the end add up to one."""
-    score = np.log10(np.array([0.1, 0.5, 0.3, 0.1]))
-    # Followers of the last word, seen 50 times, and of the last two, seen 10 times.
-    pair, triple = [5, 25, 15, 5], [1, 6, 0, 3]
-    total = 0
-    for w in range(4):
-        counts = np.array([20, 60, 50, 7]), np.array([8, 10, pair[w]]), np.array([8, 4, triple[w]])
-        total += 10 ** language_model.in_context(score[[1, 2, w]], *counts)[-1]
-    assert math.isclose(total, 1, rel_tol=1e-9)
-
-
-def test_tallies_equal_plain_sums(spark):
-    rng = np.random.default_rng(1)
-    keys = [np.unique(rng.integers(0, 1 << tallies.KEY_BITS, 300) >> 40 << 40 | rng.integers(0, 9, 300)) for _ in range(4)]
-    counts = [rng.integers(0, 5, len(k)) for k in keys]
-    asks = [r for i, (k, c) in enumerate(zip(keys, counts)) for r in tallies.asked(i, k, c, 7).to_pylist()]
-    got = tallies.answered(spark.createDataFrame(asks, tallies.ASKED), (8, 1, 0)).collect()
-    every, of = np.concatenate(keys), np.concatenate(counts)
-    for i, own in enumerate(keys):
-        mine = [r for r in got if r.owner == i]
-        sums = tallies.joined([r.part for r in mine], [bytes(r.sums) for r in mine], 3)
-        for k, bits in enumerate((8, 1, 0)):
-            assert sums[k].tolist() == [of[every >> bits == key >> bits].sum() for key in own]
