@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from aircast.llm.bit_mixing import Mixer
 from aircast.llm.storage import staged
+from aircast.llm.tallies import packed, unpacked
 
 FOLDS, HELD_OUT = 5, 1
 #: Words that a text must have before they weigh as much as the rest of the corpus.
@@ -54,7 +55,7 @@ def dealt(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     own = F.struct(group.alias("group"), F.when(held, HELD).otherwise(TRAINING).alias("kind"))
     other = F.struct(((group + 1) % groups).alias("group"), F.lit(WARM_UP).alias("kind"))
     return rows.select("id", "text", "row", F.explode(F.when(lent, F.array(own, other)).otherwise(F.array(own))).alias("to")).select(
-        "id", "text", "row", "to.*").repartition(groups, "group").sortWithinPartitions("group", "kind", "row").drop("row")
+        "id", "text", "row", "to.*").repartitionById(groups, F.col("group").cast("int")).sortWithinPartitions("group", "kind", "row").drop("row")
 
 
 def _runs(texts: list[list[bytes]], sizes: list[int]) -> Iterator[list[list[bytes]]]:
@@ -67,6 +68,15 @@ def _runs(texts: list[list[bytes]], sizes: list[int]) -> Iterator[list[list[byte
             at, size = end, 0
 
 
+def shortened(values: np.ndarray) -> bytes:
+    """Numbers of any size in two bytes each, rounded to eight binary digits."""
+    return ((values.astype("<f4").view("<u4") + np.uint32(0x8000)) >> np.uint32(16)).astype("<u2").tobytes()
+
+
+def restored(data: bytes) -> np.ndarray:
+    return (np.frombuffer(data, "<u2").astype("<u4") << np.uint32(16)).view("<f4").astype(float)
+
+
 def chunked(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Rows of ``chunk``, its documents (ids, sizes, words as numbers, natural log of one over each token's probability) and its distinct words with their training count."""
     rows = dealt(docs, id_col, text_col)
@@ -96,14 +106,14 @@ def chunked(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
                 seen[0] = len(texts) * (kind == TRAINING)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([(part << 32) + number], pa.int64()), pa.ListArray.from_arrays([0, b - a], own.column("id")), pa.array([kind == HELD]),
-                     pa.array([sizes], pa.list_(pa.int64())), pa.array([flat.astype("<i4").tobytes()], pa.binary()),
-                     pa.array([np.concatenate(costs).astype("<f4").tobytes()], pa.binary()),
+                     pa.array([sizes], pa.list_(pa.int64())), pa.array([packed(flat)], pa.binary()),
+                     pa.array([shortened(np.concatenate(costs))], pa.binary()), pa.array([[sum(map(len, words)) for words in texts]], pa.list_(pa.int64())),
                      pa.ListArray.from_arrays([0, len(codes)], pa.array(list(codes), pa.binary())),
                      pa.ListArray.from_arrays([0, len(codes)], pa.array(seen, pa.int64()))],
-                    ["chunk", "ids", "held_out", "sizes", "codes", "costs", "words", "seen"])
+                    ["chunk", "ids", "held_out", "sizes", "codes", "costs", "bytes", "words", "seen"])
                 number += 1
 
-    return staged(rows.mapInArrow(run, f"chunk long, ids array<{kind_of_id}>, held_out boolean, sizes array<long>, codes binary, costs binary, "
+    return staged(rows.mapInArrow(run, f"chunk long, ids array<{kind_of_id}>, held_out boolean, sizes array<long>, codes binary, costs binary, bytes array<long>, "
                                        "words array<binary>, seen array<long>"), "word-chunks")
 
 
@@ -161,13 +171,11 @@ def scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> D
     back = listed.select("chunk", "place", "word").join(known, "word").select(F.col("chunk").alias("of"), "place", "c")
 
     def add_up(chunk: pa.Table, found: pa.Table) -> pa.Table:
-        words = chunk["words"][0].values
-        c = np.zeros(len(words), np.int64)
+        c = np.zeros(chunk["n_words"][0].as_py(), np.int64)
         c[found["place"].to_numpy()] = found["c"].to_numpy()
-        size = pa.compute.binary_length(words).to_numpy()
         base = np.log10((c + 0.5) / (n + 0.5 * (v + 1)))
         sizes, held = chunk["sizes"][0].values.to_numpy(), chunk["held_out"][0].as_py()
-        codes, spelled = np.frombuffer(chunk["codes"][0].as_py(), "<i4"), -np.frombuffer(chunk["costs"][0].as_py(), "<f4").astype(float)
+        codes, spelled = unpacked(chunk["codes"][0].as_py()), -restored(chunk["costs"][0].as_py())
         ends = np.cumsum(sizes)
 
         def totals(values: np.ndarray) -> np.ndarray:
@@ -188,9 +196,9 @@ def scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> D
         return pa.table({
             "id": chunk["ids"][0].values, "held_out": np.full(len(sizes), held), "n_tokens": sizes + 1, "n_known": totals((c > 0).astype(np.int64)),
             "train_tokens": np.full(len(sizes), n), "base_score": totals(base), "score": total,
-            "bits_per_byte": -total * np.log2(10) / (totals(size) + sizes + 1)})
+            "bits_per_byte": -total * np.log2(10) / (chunk["bytes"][0].values.to_numpy() + sizes + 1)})
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return chunks.drop("seen").groupBy("chunk").cogroup(back.groupBy("of")).applyInArrow(
+    return chunks.withColumn("n_words", F.size("words")).drop("words", "seen").groupBy("chunk").cogroup(back.groupBy("of")).applyInArrow(
         add_up, f"id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double, "
                 "bits_per_byte double").withColumnRenamed("id", id_col)

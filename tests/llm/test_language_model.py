@@ -48,6 +48,11 @@ def test_every_bit_context_gives_a_distribution():
         assert math.isclose(np.exp(-each.astype(float)).sum(), 1, rel_tol=1e-4)
 
 
+def test_short_numbers_keep_their_size():
+    values = np.array([0, 1e-6, 0.1, 9.7, 300.5, 2e6])
+    assert np.allclose(language_model.restored(language_model.shortened(values)), values, rtol=1 / 256)
+
+
 def test_contexts_depend_on_the_text_alone():
     """A text has the same contexts wherever it stands, and scoring without learning changes nothing."""
     own, other = [b"one", b"two", b"one", b"two"], [b"something", b"else"]
