@@ -126,3 +126,17 @@ def test_importance_is_the_same_job_over_many_buckets(spark, monkeypatch):
         df.cache(), lambda d: d.withColumn("prediction", F.col("x")), ["x", "z"], "y", "pos").collect()}
     # Shuffling the only useful feature leaves the error of two independent draws: twice the variance.
     assert out["z"].importance_mean == 0.0 and abs(out["x"].importance_mean - 2) < 0.3
+
+
+def test_importance_scores_in_as_many_tasks_as_there_are_rows_for(spark, monkeypatch):
+    monkeypatch.setattr(IMP, "BUCKET_ROWS", 500)
+    tasks = []
+
+    def score(df):
+        tasks.append(df.rdd.getNumPartitions())
+        return df.withColumn("prediction", F.col("x"))
+
+    df = spark.range(200).selectExpr("id AS pos", "double(id) AS x", "double(id % 7) AS z", "double(id) AS y")
+    out = {r.feature: r for r in IMP.permutation_importance(df, score, ["x", "z"], "y", "pos").collect()}
+    assert tasks[-1] == 9  # 200 rows, 2 features, 10 repeats
+    assert out["z"].importance_mean == 0.0
