@@ -12,3 +12,5 @@ def test_the_fit_reads_written_rows_not_the_responses(spark, odd, monkeypatch):
     assert read and not [f for f in read if odd in f]
     tests = training.ordered_split(spark, odd).where("split = 'test'").count()
     assert sum(r["rows"] for r in bands.collect()) == tests
+    # The rows of a later call don't replace those that an earlier result still reads.
+    assert sum(r["rows"] for r in training.monthly_model_error(spark, root).collect()) == sum(r["rows"] for r in bands.collect()) == tests
