@@ -1,7 +1,9 @@
-"""How the jobs that need a forecaster fit it: from which rows."""
+"""How the jobs that need a forecaster fit it: from which rows, and how many at a time."""
+
+import threading
 
 from aircast.operators import model as M
-from aircast.plans import training
+from aircast.plans import promotion, training
 
 
 def test_the_fit_reads_written_rows_not_the_responses(spark, odd, monkeypatch):
@@ -14,3 +16,9 @@ def test_the_fit_reads_written_rows_not_the_responses(spark, odd, monkeypatch):
     assert sum(r["rows"] for r in bands.collect()) == tests
     # The rows of a later call don't replace those that an earlier result still reads.
     assert sum(r["rows"] for r in training.monthly_model_error(spark, root).collect()) == sum(r["rows"] for r in bands.collect()) == tests
+
+
+def test_both_forecasters_are_fitted_at_once(spark, odd, monkeypatch):
+    both, fit = threading.Barrier(2, timeout=60), M.fit_forecaster
+    monkeypatch.setattr(M, "fit_forecaster", lambda train, **_: both.wait() >= 0 and fit(train, max_iter=1))
+    assert [r.mae is not None for r in promotion.promote_forecaster(spark, odd).collect()] == [True, True]
